@@ -44,7 +44,7 @@ def minus_micros(now: dt.datetime, us: Column) -> Column:
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """Producer event time as a UTC instant; other text gives null."""
+    """Producer event time as a UTC instant, whatever the session zone; other text gives null."""
     text = _col(text)
-    normalized = F.regexp_replace(F.regexp_replace(text, "Z$", ""), " ", "T")
+    normalized = F.concat(F.regexp_replace(F.regexp_replace(text, "Z$", ""), " ", "T"), F.lit("Z"))
     return F.when(text.rlike(ISO_EVENT_TIME), F.try_to_timestamp(normalized))
