@@ -19,8 +19,9 @@ from ledgerwatch.functions import formats
 from ledgerwatch.functions import timecols as TC
 from ledgerwatch.sources import tables as T
 
-# Clock injected into the monitoring panels of the stored tables.
-MONITORING_NOW = dt.datetime(2024, 2, 1, 0, 0, 0)
+# Clock injected into the monitoring panels of the stored tables: the end of
+# the two days they cover, so every stored insert time lies before it.
+MONITORING_NOW = dt.datetime(2026, 3, 4, 0, 0, 0)
 
 SLICE_ROWS = 5000  # newest scored rows the page fetches
 ALERT_SLICE_ROWS = 500  # newest alerts the page fetches
