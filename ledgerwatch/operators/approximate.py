@@ -1,9 +1,12 @@
 """Approximate distinct counts and quantiles with stated error bounds.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for
-quantiles) are mergeable partial aggregates: each task summarizes its rows
-into a fixed-size sketch, so a hot merchant costs one sketch per task in the
-shuffle, never its raw rows.
+Sketches (HyperLogLog for distinct counts, Greenwald-Khanna for quantiles)
+are mergeable partial aggregates: each task summarizes its rows into a
+bounded sketch, so a hot merchant costs one sketch per task in the shuffle,
+never its raw rows. Distinct counts use the DataSketches HLL aggregate,
+which keeps small groups as short coupon lists and only grows to its full
+register array for large ones; with many small merchants this shuffles far
+less than a dense sketch per group.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.sources import tables as T
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5%
-# bound sits five standard deviations out.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly; HyperLogLog++
-# can be off by one or two at small cardinalities.
-EXACT_BELOW = 200
+# log2 of the HLL register count: relative standard error about
+# 1.04 / sqrt(2^14) = 0.8%, so a 5% bound sits six standard errors out.
+LG_K = 14
+# Groups estimated below this are recounted exactly, which makes every
+# count under 100 exact (a sketch can merge two values by a hash collision).
+EXACT_BELOW = 110
 QUANTILES = [0.5, 0.9, 0.99]
 RISK_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
@@ -27,7 +30,7 @@ def approx_distinct_per_group(
     df: DataFrame,
     group: str,
     values: dict[str, str],
-    rsd: float = DISTINCT_RSD,
+    lg_k: int = LG_K,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """Rows and estimated distinct non-null counts per ``group``.
@@ -37,7 +40,7 @@ def approx_distinct_per_group(
     cheap to count), so small counts come out exact and large ones within
     the sketch's error. The recount touches only the small groups' rows.
     """
-    estimates = {out: F.approx_count_distinct(col, rsd) for col, out in values.items()}
+    estimates = {out: F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)) for col, out in values.items()}
     sketch = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("transactions"),
         *[e.alias(f"_est_{out}") for out, e in estimates.items()],
@@ -75,13 +78,13 @@ FROM scored_transactions GROUP BY merchant_id
 """
 
 
-def approx_daily_distinct_devices(transactions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_distinct_devices(transactions: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Per insert day: rows, estimated distinct devices and customers."""
     timed = transactions.where(F.col("detected_at").isNotNull()).withColumn(
         "day", F.to_date("detected_at")
     )
     return approx_distinct_per_group(
-        timed, "day", {"device_id": "distinct_devices", "customer_id": "distinct_customers"}, rsd
+        timed, "day", {"device_id": "distinct_devices", "customer_id": "distinct_customers"}, lg_k
     )
 
 

@@ -2,9 +2,13 @@
 
 Every panel the page shows (KPIs, status shares, risk distribution, count
 and volume series, peak, newest transactions and alerts) becomes rows of
-(panel, position, label, value), with values formatted for display. The
-panels read whole tables through aggregates or bounded top-k slices, so
-the refresh costs a few scans however large the tables grow.
+(panel, position, label, value), with values formatted for display.
+
+The refresh reads each table at most twice, however large it grows: one
+aggregate over both tables yields every KPI, share and band count (one
+row), and one top-k yields the newest 5,000 scored rows, from which both
+series and the recent list are cut. Both small results are checkpointed, so
+the panels built on them never rescan the tables.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import formats
 from ledgerwatch.operators import monitoring as M
+from ledgerwatch.session import shared_root
 from ledgerwatch.sources import tables as T
 
 
@@ -37,32 +42,55 @@ def _stacked(name: str, one_row: DataFrame, items: list[tuple[str, Column]]) ->
     )
 
 
+def _totals(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row: every count the KPI, share and band panels need."""
+    t = transactions.select(
+        F.lit(True).alias("_scored"), F.col("status").alias("_status"),
+        F.col("risk_score").cast("double").alias("_risk"),
+    )
+    a = alerts.select(
+        F.lit(False).alias("_scored"), F.lit(None).cast("string").alias("_status"),
+        F.lit(None).cast("double").alias("_risk"),
+    )
+    return t.unionByName(a).agg(
+        F.count_if(F.col("_scored")).alias("total_transactions"),
+        F.count_if(F.col("_status") == "APPROVED").alias("approved_count"),
+        F.count_if(F.col("_status") == "REJECTED").alias("rejected_count"),
+        F.count_if(~F.col("_scored")).alias("fraud_alert_count"),
+        F.coalesce(F.avg("_risk"), F.lit(0.0)).alias("avg_risk"),
+        *M.band_counts(F.col("_risk")),
+    )
+
+
 def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datetime = M.MONITORING_NOW) -> DataFrame:
-    kpi = M.kpi_summary(transactions, alerts)
-    kpis = _stacked("kpi", kpi, [
-        ("Total transactions", formats.count("total_transactions")),
-        ("Approved", formats.count("approved_count")),
-        ("Rejected", formats.count("rejected_count")),
+    totals = _totals(transactions, alerts).checkpoint()
+    newest = M.latest_rows(transactions).checkpoint()
+
+    total, approved, rejected = (F.col(c) for c in ("total_transactions", "approved_count", "rejected_count"))
+    kpis = _stacked("kpi", totals, [
+        ("Total transactions", formats.count(total)),
+        ("Approved", formats.count(approved)),
+        ("Rejected", formats.count(rejected)),
         ("Fraud alerts", formats.count("fraud_alert_count")),
-        ("Fraud rate", formats.rate("fraud_rate", 2)),
+        ("Fraud rate", formats.rate(M._percent(rejected, total), 2)),
         ("Average risk", F.format_number("avg_risk", 1)),
     ])
-    shares = _stacked("status_shares", M.status_shares(transactions), [
-        ("Approved", formats.rate("approved_pct", 1)),
-        ("Rejected", formats.rate("rejected_pct", 1)),
-        ("Approved of decided", formats.rate("approved_share", 1)),
-        ("Rejected of decided", formats.rate("rejected_share", 1)),
+    shares = _stacked("status_shares", totals, [
+        ("Approved", formats.rate(M._percent(approved, total), 1)),
+        ("Rejected", formats.rate(M._percent(rejected, total), 1)),
+        ("Approved of decided", formats.rate(M._percent(approved, approved + rejected), 1)),
+        ("Rejected of decided", formats.rate(M._percent(rejected, approved + rejected), 1)),
     ])
-    bands = M.risk_distribution(transactions)
+    bands = M.stack_bands(totals)
     risk = _panel("risk_distribution", bands, F.col("risk_level"), formats.count("count"), [F.col("risk_order")])
-    counts = M.count_series(transactions, now)
+    counts = M.count_series(newest, now)
     count_panel = _panel("count_series", counts, F.col("time_bucket"), formats.count("transaction_count"),
                          [F.col("time_bucket")])
-    volumes = M.volume_series(transactions, now)
+    volumes = M.volume_series(newest, now)
     volume_panel = _panel("volume_series", volumes, F.col("time_bucket"), formats.money("transaction_volume"),
                           [F.col("time_bucket")])
     peak = _stacked("series_peak", M.series_peak(counts), [("Peak", formats.count("peak"))])
-    recent_t = M.recent_transactions(transactions, now)
+    recent_t = M.recent_transactions(newest, now)
     recent_a = M.recent_alerts(alerts, now)
     recent = [
         _panel(name, df.withColumn("_i", F.monotonically_increasing_id()), F.col(df.columns[0]),
@@ -76,4 +104,5 @@ def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datet
 
 
 def run_monitoring_refresh(spark, root: str) -> DataFrame:
+    shared_root(spark)
     return monitoring_refresh(T.read_scored(spark, root), T.read_alerts(spark, root))
