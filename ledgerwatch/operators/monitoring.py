@@ -467,3 +467,11 @@ def run_volume_series(spark, root: str) -> DataFrame:
 
 def run_series_peak(spark, root: str) -> DataFrame:
     return series_peak(count_series(T.read_scored(spark, root)))
+
+
+def run_recent_transactions(spark, root: str) -> DataFrame:
+    return recent_transactions(T.read_scored(spark, root))
+
+
+def run_recent_alerts(spark, root: str) -> DataFrame:
+    return recent_alerts(T.read_alerts(spark, root))

@@ -231,13 +231,15 @@ def predict(rows: DataFrame, scaler: PipelineModel, classifier: PipelineModel) -
 
 def save_bundle(spark: SparkSession, folder: str, scaler: PipelineModel, classifier: PipelineModel,
                 threshold: float | None = D.DEFAULT_THRESHOLD) -> None:
-    """Save scaler and classifier side by side, with the threshold sidecar."""
-    scaler.write().overwrite().save(f"{folder}/{SCALER}")
-    classifier.write().overwrite().save(f"{folder}/{CLASSIFIER}")
+    """Save scaler and classifier side by side, with the threshold sidecar.
+
+    ``folder`` must not hold a bundle already; nothing is overwritten.
+    """
+    scaler.write().save(f"{folder}/{SCALER}")
+    classifier.write().save(f"{folder}/{CLASSIFIER}")
     if threshold is not None:
-        spark.createDataFrame([(float(threshold),)], "threshold double").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{folder}/{THRESHOLD_FILE}")
+        sidecar = spark.createDataFrame([(float(threshold),)], "threshold double")
+        sidecar.coalesce(1).write.mode("errorifexists").json(f"{folder}/{THRESHOLD_FILE}")
 
 
 class MissingBundlePart(FileNotFoundError):

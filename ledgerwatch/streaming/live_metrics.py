@@ -9,8 +9,9 @@ changed, and readers take each merchant's latest row. Streaming
 aggregation combines partially inside each task before the shuffle, so a
 hot merchant arrives at its state store as one row per task.
 
-Every trigger's output goes to its own ``batch_id=N`` folder, replaced as a
-whole on a retry, so a restart never duplicates output.
+Every trigger's output goes to its own ``batch_id=N`` folder, written once
+(a retried trigger recomputes the same rows from the checkpointed state), so
+a restart never duplicates output.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ledgerwatch.functions import json_codec as J
 from ledgerwatch.functions import timecols as TC
 from ledgerwatch.operators import monitoring as M
 from ledgerwatch.session import new_run_folder
+from ledgerwatch.sources import sinks
 from ledgerwatch.sources import tables as T
 
 LATENESS = "10 minutes"
@@ -37,7 +39,7 @@ class SnapshotWriter:
         self.folder = folder.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        sinks.write_once(batch, f"{self.folder}/batch_id={batch_id}")
 
 
 def start(aggregate: DataFrame, folder: str, checkpoint: str, mode: str, available_now: bool = True,

@@ -11,10 +11,11 @@ Delivery guarantees:
 - Offsets are checkpointed, so a restart resumes where the last committed
   batch ended.
 - Every write is idempotent per batch id: a batch's rows go to their own
-  ``batch_id=N`` folder, replaced as a whole on a retry. A retried batch
-  reads the same offsets and the same batch timestamp from the offset log,
-  so it writes identical rows (same ids, same ``detected_at``) to both
-  tables, even when it failed between the two writes.
+  ``batch_id=N`` folder, written once. A retried batch reads the same
+  offsets and the same batch timestamp from the offset log, so it would
+  write identical rows (same ids, same ``detected_at``); a folder that
+  already committed is kept, and one that did not is written. This holds
+  even when the batch failed between the two writes.
 - Ids come from the record's (partition, offset): unique per delivery and
   stable across retries.
 - A batch with no rows, before or after cleaning, writes nothing.
@@ -33,7 +34,7 @@ from ledgerwatch.functions import json_codec as J
 from ledgerwatch.plans import training
 from ledgerwatch.session import new_run_folder
 from ledgerwatch.sources import tables as T
-from ledgerwatch.sources import topic
+from ledgerwatch.sources import sinks, topic
 
 TRANSACTIONS = "transactions"
 ALERTS = "fraud_alerts"
@@ -86,15 +87,23 @@ class BatchWriter:
     """``foreachBatch`` sink writing both result tables under ``folder``.
 
     ``after_transactions`` is called with the batch id between the two
-    writes (used to inject a failure there).
+    writes (used to inject a failure there). With ``jdbc_url`` the two
+    tables are appended to database tables instead (the database assigns
+    ``id``); that delivery is at least once, as any append is.
     """
 
-    def __init__(self, folder: str, after_transactions: Callable[[int], None] | None = None):
+    def __init__(self, folder: str, after_transactions: Callable[[int], None] | None = None,
+                 jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None):
         self.folder = folder.rstrip("/")
         self.after_transactions = after_transactions
+        self.jdbc_url = jdbc_url
+        self.jdbc_properties = jdbc_properties
 
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch_id={batch_id}")
+        if self.jdbc_url and table != BATCH_LOG:
+            sinks.append_jdbc(df.drop("id"), self.jdbc_url, table, self.jdbc_properties)
+            return
+        sinks.write_once(df, f"{self.folder}/{table}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -129,10 +138,13 @@ def start_scoring(
     available_now: bool = True,
     trigger: str = TRIGGER,
     after_transactions: Callable[[int], None] | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
 ):
     """Start the scoring stream over ``records`` (a streaming DataFrame)."""
     scored = scored_events(records, scorer, threshold)
-    writer = scored.writeStream.foreachBatch(BatchWriter(folder, after_transactions)).option(
+    sink = BatchWriter(folder, after_transactions, jdbc_url, jdbc_properties)
+    writer = scored.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
