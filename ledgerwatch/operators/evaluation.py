@@ -33,6 +33,12 @@ def _predicted(p: Column, cut: float, inclusive: bool) -> Column:
     return p >= F.lit(float(cut)) if inclusive else p > F.lit(float(cut))
 
 
+def predicted_label(p: Column | str, cut: float = EVAL_CUT, inclusive: bool = False) -> Column:
+    """Hard label: 1 when ``p > cut`` (the classifier's default), or ``p >= cut`` if inclusive."""
+    p = F.col(p) if isinstance(p, str) else p
+    return _predicted(p, cut, inclusive).cast("int")
+
+
 def confusion_counts(lp: DataFrame, cut: float = EVAL_CUT, inclusive: bool = False) -> DataFrame:
     """One row: tn, fp, fn, tp at ``cut`` (``p > cut``, or ``p >= cut`` if inclusive)."""
     pred = _predicted(F.col("p"), cut, inclusive)

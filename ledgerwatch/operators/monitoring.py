@@ -201,7 +201,10 @@ def normalize_rows(
     ``fraud_probability`` null or NaN become 0.
     """
     cols = set(df.columns)
-    out = df.withColumn("detected_at", F.coalesce(F.col("detected_at"), TC.clock_literal(now)))
+    stamped = F.col("detected_at")
+    if df.schema["detected_at"].dataType.typeName() == "string":
+        stamped = F.try_to_timestamp(stamped).cast("timestamp_ntz")
+    out = df.withColumn("detected_at", F.coalesce(stamped, TC.clock_literal(now)))
     out = out.withColumn("time_str", F.date_format("detected_at", "HH:mm:ss"))
     if "risk_score" in cols:
         score = F.col("risk_score").cast("double")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import decisions as D
-from ledgerwatch.functions import json_codec as J
 from ledgerwatch.operators.card_data import card_row_numbers
+from ledgerwatch.operators.cleaning import model_ready
 from ledgerwatch.plans import training
 from ledgerwatch.sources import tables as T
 
@@ -20,7 +20,7 @@ from ledgerwatch.sources import tables as T
 def batch_score(spark: SparkSession, numbered: DataFrame, bundle: str) -> DataFrame:
     """(row_index, Class, probability, score, status, alert level) for complete rows."""
     scaler, classifier, threshold = training.load_bundle(spark, bundle)
-    complete = numbered.where(J.complete_features())
+    complete = model_ready(numbered)
     scored = training.predict(complete, scaler, classifier)
     p = F.col("fraud_probability")
     score = D.risk_score(p)

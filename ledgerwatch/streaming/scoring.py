@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions import decisions as D
 from ledgerwatch.functions import json_codec as J
+from ledgerwatch.operators.cleaning import project_existing
 from ledgerwatch.plans import training
 from ledgerwatch.session import new_run_folder
 from ledgerwatch.sources import tables as T
@@ -114,11 +115,11 @@ class BatchWriter:
             ).first()
             if counts["transactions"] == 0:
                 return
-            self._write(batch.select(*schemas.TRANSACTIONS_COLUMNS), TRANSACTIONS, batch_id)
+            self._write(project_existing(batch, schemas.TRANSACTIONS_COLUMNS), TRANSACTIONS, batch_id)
             if self.after_transactions is not None:
                 self.after_transactions(batch_id)
             if counts["alerts"] > 0:
-                alerts = batch.where(F.col("status") == D.REJECTED).select(*schemas.ALERTS_COLUMNS)
+                alerts = project_existing(batch.where(F.col("status") == D.REJECTED), schemas.ALERTS_COLUMNS)
                 self._write(alerts, ALERTS, batch_id)
             log = batch.sparkSession.createDataFrame(
                 [(batch_id, counts["transactions"], counts["alerts"])],
