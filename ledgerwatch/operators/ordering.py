@@ -11,13 +11,15 @@ Two building blocks:
 ``running_totals``
     For every row, sums and maxima of some columns over all rows ordered
     before it (optionally including itself), within low-cardinality groups.
-    The sort key is cut into value ranges at approximate quantiles; totals
-    per range are accumulated over a table of at most ``max_ranges`` rows
-    per group and broadcast back, and rows are accumulated within their own
-    range by a window. Every window partition therefore holds about
-    ``rows_per_range`` rows, whatever the data size. Callers aggregate to
-    (nearly) distinct sort keys first, so a hot key value cannot fill one
-    range.
+    The sort key is cut into value ranges at approximate quantiles (or at
+    equal widths for a key known to be uniform); totals per range are
+    accumulated over a table of at most ``max_ranges`` rows per group and
+    broadcast back, and rows are accumulated within their own range by a
+    window. Every window partition therefore holds about ``rows_per_range``
+    rows, whatever the data size. Callers aggregate to (nearly) distinct
+    sort keys first, so a hot key value cannot fill one range. The input is
+    written once to the shared folder before the passes over it, so the
+    upstream scan and shuffle run once and the lineage is cut.
 """
 
 from __future__ import annotations
@@ -28,8 +30,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import new_run_folder
+
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 4096
+# The per-file start offsets are broadcast when there are at most this many
+# input files (one short row per file).
+MAX_BROADCAST_FILES = 200_000
 
 
 def with_file_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
@@ -44,12 +51,14 @@ def with_file_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
         F.col("_metadata.row_index").alias("_pos"),
     )
     per_file = base.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per input file, so this window is as long as the file list.
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select(
         "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")
     )
-    # One row per input file: small next to the rows themselves; adaptive
-    # execution broadcasts it once its measured size is under the threshold.
+    # The driver already listed the files: their number bounds this table.
+    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+        starts = F.broadcast(starts)
     out = base.join(starts, "_file").withColumn(name, F.col("_start") + F.col("_pos"))
     return out.drop("_file", "_pos", "_start")
 
@@ -65,6 +74,8 @@ def running_totals(
     max_ranges: int = MAX_RANGES,
     suffix: str = "_before",
     with_totals: bool = False,
+    uniform_key: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Accumulate ``sums`` and ``maxes`` over rows ordered by ``order_by``.
 
@@ -75,15 +86,23 @@ def running_totals(
     ``partition_by`` must have few distinct values (for example a class
     label), since a table of ranges per group is broadcast. ``with_totals``
     also adds ``<col>_total``, the group's total of each summed column.
+    ``uniform_key`` says ``order_by[0]`` is spread evenly over [0, 1), so
+    equal-width ranges are balanced and no quantile pass is needed.
+    ``materialize`` writes the input to the shared folder first.
     """
     partition_by = list(partition_by)
     key = order_by[0]
     keyed = df.withColumn("_key", _numeric(df, key))
+    if materialize:
+        keyed = _written(keyed)
     n_ranges = _range_count(keyed, rows_per_range, max_ranges)
-    if n_ranges > 1:
-        keyed = _assign_ranges(keyed, n_ranges)
-    else:
+    if n_ranges <= 1:
         keyed = keyed.withColumn("_range", F.lit(0.0))
+    elif uniform_key:
+        top = float(n_ranges - 1)
+        keyed = keyed.withColumn("_range", F.least(F.floor(F.col("_key") * n_ranges), F.lit(top)).cast("double"))
+    else:
+        keyed = _assign_ranges(keyed, n_ranges)
 
     range_totals = keyed.groupBy(*partition_by, "_range").agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sums],
@@ -120,6 +139,13 @@ def running_totals(
     return out.drop("_key", "_range", *[f"_off_{c}" for c in [*sums, *maxes]])
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared root, read back."""
+    folder = new_run_folder(df.sparkSession, "ordered")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _numeric(df: DataFrame, name: str):
     dtype = df.schema[name].dataType.typeName()
     col = F.col(name)

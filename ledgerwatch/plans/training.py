@@ -81,7 +81,7 @@ def stratified_split(usable: DataFrame, seed: int = SEED, rows_per_range: int =
     keyed = usable.withColumns({"_draw": draw, "_one": F.lit(1)})
     ranked = running_totals(
         keyed, ["_draw", "row_index"], sums=["_one"], partition_by=["Class"], with_totals=True,
-        rows_per_range=rows_per_range,
+        rows_per_range=rows_per_range, uniform_key=True, materialize=False,
     )
     split = F.when(F.col("_one_before") < _test_quota(F.col("_one_total")), F.lit("test")).otherwise(F.lit("train"))
     return ranked.withColumn("split", split).drop("_draw", "_one", "_one_before", "_one_total")
