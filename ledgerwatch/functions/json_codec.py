@@ -3,8 +3,11 @@
 Decoding is ``from_json`` with the fixed 40-field schema in permissive
 mode: fields match by exact name, a field of the wrong JSON type is null,
 unknown keys are ignored, and the bare tokens NaN and Infinity read as
-those doubles. Anything that is not a JSON object (null, empty, plain text,
-an array, cut-off JSON) decodes to all-null fields. Whether a value is an
+those doubles. Spark's reader would also accept the *text* "NaN" or
+"Infinity" for a number; such a value is text of the wrong type, so it is
+nulled (the raw text is consulted only for the rare non-finite values).
+Anything that is not a JSON object (null, empty, plain text, an array,
+cut-off JSON) decodes to all-null fields. Whether a value is an
 object is decided without a second parse for well-formed records: only
 records the typed parse flags as corrupt (bad JSON, or a mistyped field)
 are re-read as a generic map.
@@ -52,10 +55,20 @@ def with_decoded_event(df: DataFrame, value: str = "value") -> DataFrame:
         .otherwise(F.from_json(text, "map<string,string>").isNotNull())
     )
     out = parsed.withColumn("_is_object", is_object)
-    fields = [p[name].alias(name) for name in schemas.EVENT_COLUMNS]
+    fields = [
+        (_number_not_text(p[name], name, text) if name in schemas.FEATURES else p[name]).alias(name)
+        for name in schemas.EVENT_COLUMNS
+    ]
     return out.withColumn("_event", F.when(F.col("_is_object"), F.struct(*fields))).drop("_parsed")
 
 
+def _number_not_text(value: Column, name: str, text: Column) -> Column:
+    """Null a non-finite double that the JSON held as a quoted string."""
+    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+
+
 def event_fields(event: str = "_event") -> list[Column]:
     """The 40 event fields out of the decoded struct, in schema order."""
     return [F.col(event)[name].alias(name) for name in schemas.EVENT_COLUMNS]
