@@ -178,3 +178,46 @@ def run_event_time_window_counts_stream(spark, root: str) -> DataFrame:
         return spark.createDataFrame([], empty)
     return batches.drop("batch_id")
 
+
+
+class SeriesRefresher:
+    """``foreachBatch`` sink keeping the monitoring series current.
+
+    The page's series read only the newest 5,000 rows, so that slice is the
+    state: each trigger merges its batch into the previous slice, keeps the
+    newest 5,000 (``slice/batch_id=N``) and rewrites both series from it
+    (``count/batch_id=N``, ``volume/batch_id=N``). A trigger therefore costs
+    its own rows plus 5,000, however large the table has grown. The slice is
+    written on every trigger, so trigger N always finds trigger N-1's.
+    """
+
+    def __init__(self, folder: str, now=M.MONITORING_NOW):
+        self.folder = folder.rstrip("/")
+        self.now = now
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*schemas.TRANSACTIONS_COLUMNS)
+        if batch_id > 0:
+            rows = rows.unionByName(spark.read.parquet(f"{self.folder}/slice/batch_id={batch_id - 1}"))
+        sinks.write_once(M.latest_rows(rows), f"{self.folder}/slice/batch_id={batch_id}")
+        newest = spark.read.parquet(f"{self.folder}/slice/batch_id={batch_id}")
+        sinks.write_once(M.count_series(newest, self.now), f"{self.folder}/count/batch_id={batch_id}")
+        sinks.write_once(M.volume_series(newest, self.now), f"{self.folder}/volume/batch_id={batch_id}")
+
+
+def start_series(transactions: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+                 trigger: str = "3 seconds"):
+    """Keep the count and volume series current as scored rows arrive."""
+    writer = transactions.writeStream.foreachBatch(SeriesRefresher(folder)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def run_live_count_series_stream(spark, root: str) -> DataFrame:
+    """The 30 s count series after streaming every stored scored row."""
+    run = new_run_folder(spark, "live_series")
+    run_to_end(start_series(T.stream_table(spark, root, schemas.SCORED_TRANSACTIONS), f"{run}/out",
+                            f"{run}/checkpoint"))
+    out = latest_snapshot(spark, f"{run}/out/count")
+    return out.orderBy("time_bucket") if out is not None else M.count_series(T.read_scored(spark, root).limit(0))
