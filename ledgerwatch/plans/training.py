@@ -11,7 +11,8 @@ The job runs on any labelled table with the 30 features and ``Class``:
    training split (a deviation of 0 scales by 1), applied as plain column
    arithmetic in a saved ``SQLTransformer``.
 4. Classifier: MLlib gradient-boosted trees with positive rows weighted by
-   training negatives over training positives.
+   training negatives over training positives, each leaf holding at least
+   5% of the training weight.
 5. Evaluation: exact ROC-AUC on the test split.
 6. Bundle: scaler and classifier saved as two pipeline models, with an
    optional threshold sidecar.
@@ -46,6 +47,12 @@ TREES = 200
 DEPTH = 5
 LEARNING_RATE = 0.1
 MAX_BINS = 256
+# Each leaf must carry at least this share of the (class-weighted) training
+# weight. With positives weighted by hundreds, unconstrained first-order
+# boosting grows leaves around one or two fraud rows and overfits; this is
+# the counterpart of second-order boosting's minimum child weight and leaf
+# regularization.
+MIN_LEAF_WEIGHT_FRACTION = 0.05
 
 SCALER = "scaler"
 CLASSIFIER = "classifier"
@@ -208,6 +215,7 @@ def classifier_pipeline(
         maxDepth=depth,
         stepSize=learning_rate,
         maxBins=MAX_BINS,
+        minWeightFractionPerNode=MIN_LEAF_WEIGHT_FRACTION,
         seed=seed,
     )
     return Pipeline(stages=[assembler, gbt])
