@@ -65,7 +65,8 @@ def merchant_id(i: Column | str, seed: int = DEFAULT_SEED) -> Column:
 
 def event_time(clock: dt.datetime) -> Column:
     """The run's clock as ISO-8601 text with microseconds, no zone."""
-    return F.date_format(F.lit(clock.replace(tzinfo=None)).cast("timestamp_ntz"), EVENT_TIME_FORMAT)
+    text = clock.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.date_format(F.lit(text).cast("timestamp_ntz"), EVENT_TIME_FORMAT)
 
 
 def event_columns(i: Column | str, clock: dt.datetime, seed: int = DEFAULT_SEED) -> dict[str, Column]:

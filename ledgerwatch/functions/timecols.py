@@ -1,4 +1,12 @@
-"""Timestamp helpers: epoch-aligned buckets, clock arithmetic, ISO parsing."""
+"""Timestamp helpers: epoch-aligned buckets, clock arithmetic, ISO parsing.
+
+Insert times are wall-clock ``timestamp_ntz`` values and broker times are
+instants; every helper here gives the same answer whatever the session's
+time zone. Wall-clock arithmetic is done against a wall-clock epoch
+(``timestamp_diff`` / ``timestamp_add``), instant arithmetic on epoch
+micro- or seconds, and literals are built from text, never from a Python
+datetime (whose conversion depends on the local zone).
+"""
 
 from __future__ import annotations
 
@@ -11,36 +19,51 @@ from pyspark.sql import functions as F
 # fraction of 1 to 6 digits and an optional 'Z'.
 ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a timestamp or timestamp_ntz (UTC)."""
-    return F.unix_micros(_col(ts).cast("timestamp"))
+def _epoch() -> Column:
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds of a wall-clock timestamp since the wall-clock epoch."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
 
 
-def from_micros_ntz(us: Column) -> Column:
-    """timestamp_ntz from microseconds since the epoch (UTC wall clock)."""
-    return F.timestamp_micros(us).cast("timestamp_ntz")
+def ntz_from_micros(us: Column) -> Column:
+    """The wall-clock timestamp ``us`` microseconds after the epoch."""
+    return F.timestamp_add("MICROSECOND", us, _epoch())
+
+
+def instant_micros(ts: Column | str) -> Column:
+    """Microseconds of an instant (timestamp with zone) since the epoch."""
+    return F.unix_micros(_col(ts))
 
 
 def floor_ntz(ts: Column | str, seconds: int) -> Column:
     """Floor a timestamp_ntz to an epoch-aligned multiple of ``seconds``."""
-    width = seconds * 1_000_000
-    us = micros(ts)
-    return from_micros_ntz(us - F.pmod(us, F.lit(width)))
+    us = ntz_micros(ts)
+    return ntz_from_micros(us - F.pmod(us, F.lit(seconds * 1_000_000)))
+
+
+def floor_instant_hour(ts: Column | str) -> Column:
+    """An instant floored to its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
 
 
 def clock_literal(now: dt.datetime) -> Column:
-    """An injected clock as a timestamp_ntz literal."""
-    return F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz")
+    """An injected clock as a timestamp_ntz literal (its wall-clock fields)."""
+    return F.lit(now.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def minus_micros(now: dt.datetime, us: Column) -> Column:
     """``now - us`` microseconds, as timestamp_ntz."""
-    return from_micros_ntz(micros(clock_literal(now)) - us)
+    return F.timestamp_add("MICROSECOND", -us, clock_literal(now))
 
 
 def parse_event_time(text: Column | str) -> Column:

@@ -110,8 +110,8 @@ def event_lag_by_hour(records: DataFrame, late_after_s: float = LATE_AFTER_S) ->
     """Per broker hour: records, parsed event times, late events and the largest lag."""
     decoded = J.with_decoded_event(records)
     event_ts = TC.parse_event_time(F.col("_event")["event_time"])
-    lag = (TC.micros("timestamp") - TC.micros(event_ts)) / F.lit(1e6)
-    rows = decoded.select(F.date_trunc("hour", F.col("timestamp")).alias("hour"), lag.alias("lag"))
+    lag = (TC.instant_micros("timestamp") - TC.instant_micros(event_ts)) / F.lit(1e6)
+    rows = decoded.select(TC.floor_instant_hour("timestamp").alias("hour"), lag.alias("lag"))
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("lag").alias("parsed"),

@@ -30,6 +30,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions import timecols as TC
 from ledgerwatch.session import new_run_folder
 
 ROWS_PER_RANGE = 1_000_000
@@ -149,8 +150,10 @@ def _written(df: DataFrame) -> DataFrame:
 def _numeric(df: DataFrame, name: str):
     dtype = df.schema[name].dataType.typeName()
     col = F.col(name)
-    if dtype in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(col.cast("timestamp")).cast("double")
+    if dtype == "timestamp_ntz":
+        return TC.ntz_micros(col).cast("double")
+    if dtype == "timestamp":
+        return TC.instant_micros(col).cast("double")
     return col.cast("double")
 
 

@@ -108,7 +108,7 @@ def hourly_status_counts(transactions: DataFrame) -> DataFrame:
     """Rows and amount per insert hour and normalized status ('NONE' for null)."""
     timed = transactions.where(F.col("detected_at").isNotNull())
     return timed.groupBy(
-        F.date_trunc("hour", F.col("detected_at")).cast("timestamp_ntz").alias("hour"),
+        TC.floor_ntz("detected_at", 3600).alias("hour"),
         F.coalesce(D.normalized_status(F.col("status")), F.lit("NONE")).alias("status"),
     ).agg(F.count(F.lit(1)).alias("transactions"), _clean_sum("Amount").alias("amount"))
 
