@@ -52,10 +52,32 @@ def validate_event_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(validated: DataFrame, folder: str) -> None:
-    """Write rejected records, raw and with their reason, to ``folder``."""
-    rejected = validated.where(~F.col("accepted")).drop("accepted")
-    rejected.write.mode("errorifexists").partitionBy("reason").parquet(folder)
+def write_outcomes(validated: DataFrame, folder: str) -> None:
+    """Write every record's outcome under ``folder`` in one pass.
+
+    ``accepted=true`` holds (partition, offset) of records that go on to
+    scoring; ``accepted=false`` is the quarantine: the raw record with its
+    reason. Read the quarantine alone with :func:`read_quarantine`.
+    """
+    raw = [c for c in validated.columns if c not in ("partition", "offset", "accepted", "reason")]
+    rejected = ~F.col("accepted")
+    out = validated.select(
+        "partition", "offset", "reason", *[F.when(rejected, F.col(c)).alias(c) for c in raw], "accepted"
+    )
+    out.write.mode("errorifexists").partitionBy("accepted").parquet(folder)
+
+
+def _outcomes(spark, folder: str) -> DataFrame:
+    # Partition values are read back as text.
+    return spark.read.parquet(folder).withColumn("accepted", F.col("accepted").cast("boolean"))
+
+
+def read_outcomes(spark, folder: str) -> DataFrame:
+    return _outcomes(spark, folder).select("partition", "offset", "accepted", "reason")
+
+
+def read_quarantine(spark, folder: str) -> DataFrame:
+    return _outcomes(spark, folder).where(~F.col("accepted")).drop("accepted")
 
 
 def missing_feature_report(records: DataFrame) -> DataFrame:
@@ -165,11 +187,10 @@ def run_decode_event_messages(spark, root: str) -> DataFrame:
 
 
 def run_validate_event_messages(spark, root: str) -> DataFrame:
-    """Classify every record and write the quarantined ones beside the run."""
-    validated = validate_event_messages(T.read_messages(spark, root))
-    folder = new_run_folder(spark, "quarantine")
-    quarantine(validated, folder)
-    return validated.select("partition", "offset", "accepted", "reason")
+    """Classify every record, writing outcomes and the quarantine in one pass; read the outcomes back."""
+    folder = new_run_folder(spark, "validated_records")
+    write_outcomes(validate_event_messages(T.read_messages(spark, root)), folder)
+    return read_outcomes(spark, folder)
 
 
 def run_missing_feature_report(spark, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from ledgerwatch import schemas
@@ -162,3 +163,18 @@ def test_quoted_non_finite_numbers_are_text(spark):
     row = J.with_decoded_event(df).select(*J.event_fields()).first()
     assert row["V1"] is None and row["V3"] is None
     assert math.isnan(row["V2"]) and row["V4"] == float("inf") and row["V5"] == float("-inf")
+
+
+def test_quarantine_holds_the_raw_rejected_records(spark):
+    from ledgerwatch.session import new_run_folder
+
+    records = spark.read.parquet(f"{data_dir('odd')}/txn_messages.parquet")
+    folder = new_run_folder(spark, "outcomes_test")
+    MS.write_outcomes(MS.validate_event_messages(records), folder)
+    quarantined = MS.read_quarantine(spark, folder)
+    outcomes = MS.read_outcomes(spark, folder)
+    assert outcomes.count() == records.count()
+    assert quarantined.count() == outcomes.where("NOT accepted").count() > 0
+    joined = quarantined.join(records.select("partition", "offset", F.col("value").alias("raw")),
+                              ["partition", "offset"])
+    assert joined.where(~F.col("value").eqNullSafe(F.col("raw"))).count() == 0
