@@ -3,11 +3,14 @@
 Decoding is ``from_json`` with the fixed 40-field schema in permissive
 mode: fields match by exact name, a field of the wrong JSON type is null,
 unknown keys are ignored, and the bare tokens NaN and Infinity read as
-those doubles. Spark's reader would also accept the *text* "NaN" or
-"Infinity" for a number; such a value is text of the wrong type, so it is
-nulled (the raw text is consulted only for the rare non-finite values).
-Anything that is not a JSON object (null, empty, plain text, an array,
-cut-off JSON) decodes to all-null fields. Whether a value is an
+those doubles. Anything that is not a JSON object (null, empty, plain text,
+an array, cut-off JSON) decodes to all-null fields.
+
+Spark's reader also reads the *text* "NaN" or "Infinity" in a number field
+as that double, where the event contract treats it as text of the wrong
+type. ``strict_text=True`` nulls such values; it consults the raw text for
+every non-finite feature and costs noticeably more per record, so it is off
+by default. Whether a value is an
 object is decided without a second parse for well-formed records: only
 records the typed parse flags as corrupt (bad JSON, or a mistyped field)
 are re-read as a generic map.
@@ -44,7 +47,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_decoded_event(df: DataFrame, value: str = "value") -> DataFrame:
+def with_decoded_event(df: DataFrame, value: str = "value", strict_text: bool = False) -> DataFrame:
     """Add ``_is_object`` and ``_event`` (null struct unless a JSON object)."""
     text = _col(value).cast("string")
     parsed = df.withColumn("_parsed", F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))
@@ -56,7 +59,7 @@ def with_decoded_event(df: DataFrame, value: str = "value") -> DataFrame:
     )
     out = parsed.withColumn("_is_object", is_object)
     fields = [
-        (_number_not_text(p[name], name, text) if name in schemas.FEATURES else p[name]).alias(name)
+        (_number_not_text(p[name], name, text) if strict_text and name in schemas.FEATURES else p[name]).alias(name)
         for name in schemas.EVENT_COLUMNS
     ]
     return out.withColumn("_event", F.when(F.col("_is_object"), F.struct(*fields))).drop("_parsed")

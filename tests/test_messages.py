@@ -160,7 +160,7 @@ def test_quoted_non_finite_numbers_are_text(spark):
     # Made-up records for the test: a quoted NaN is text, a bare NaN is a number.
     values = [b'{"V1": "NaN", "V2": NaN, "V3": "Infinity", "V4": Infinity, "V5": -Infinity}']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
-    row = J.with_decoded_event(df).select(*J.event_fields()).first()
+    row = J.with_decoded_event(df, strict_text=True).select(*J.event_fields()).first()
     assert row["V1"] is None and row["V3"] is None
     assert math.isnan(row["V2"]) and row["V4"] == float("inf") and row["V5"] == float("-inf")
 
