@@ -7,7 +7,7 @@ those doubles. Anything that is not a JSON object (null, empty, plain text,
 an array, cut-off JSON) decodes to all-null fields.
 
 Spark's reader also reads the *text* "NaN" or "Infinity" in a number field
-as that double, where the event contract treats it as text of the wrong
+as that double, where the event format treats it as text of the wrong
 type. ``strict_text=True`` nulls such values; it consults the raw text for
 every non-finite feature and costs noticeably more per record, so it is off
 by default. Whether a value is an

@@ -23,8 +23,6 @@ cuts the lineage the boosting iterations would otherwise recompute.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.operators import monitoring as M
