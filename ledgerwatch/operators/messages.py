@@ -206,7 +206,10 @@ def run_event_lag_by_hour(spark, root: str) -> DataFrame:
 
 
 def run_clean_event_table(spark, root: str) -> DataFrame:
-    """Write the clean event table under the shared root and read it back."""
-    folder = new_run_folder(spark, "clean_events")
-    clean_event_table(T.read_messages(spark, root), folder)
-    return spark.read.parquet(folder)
+    """Write the clean event table (and its record counts beside it) under the shared root; read it back."""
+    run = new_run_folder(spark, "clean_events")
+    counts = clean_event_table(T.read_messages(spark, root), f"{run}/events")
+    spark.createDataFrame([counts], "records long, dropped long, merged long").coalesce(1).write.json(
+        f"{run}/counts"
+    )
+    return spark.read.parquet(f"{run}/events")

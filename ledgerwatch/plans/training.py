@@ -15,7 +15,8 @@ The job runs on any labelled table with the 30 features and ``Class``:
    5% of the training weight.
 5. Evaluation: exact ROC-AUC on the test split.
 6. Bundle: scaler and classifier saved as two pipeline models, with an
-   optional threshold sidecar.
+   optional threshold sidecar; the input's row and class profile, the
+   splits and a one-row summary are written beside them.
 
 The splits are written out before fitting, which fixes their membership and
 cuts the lineage the boosting iterations would otherwise recompute.
@@ -34,7 +35,7 @@ from ledgerwatch import schemas
 from ledgerwatch.functions import decisions as D
 from ledgerwatch.functions import json_codec as J
 from ledgerwatch.operators import evaluation as E
-from ledgerwatch.operators.card_data import card_row_numbers
+from ledgerwatch.operators.card_data import card_dataset_profile, card_row_numbers
 from ledgerwatch.operators.ordering import ROWS_PER_RANGE, running_totals
 from ledgerwatch.session import new_run_folder, shared_root
 from ledgerwatch.sources import tables as T
@@ -57,6 +58,7 @@ CLASSIFIER = "classifier"
 THRESHOLD_FILE = "threshold.json"
 SPLITS = "splits"
 SUMMARY = "summary"
+PROFILE = "profile"
 
 _HASH_SPAN = 2**53
 
@@ -289,6 +291,7 @@ def train_fraud_model(
 ) -> DataFrame:
     """Split, scale, weight, fit, evaluate and save under ``folder``; returns one summary row."""
     numbered = card_row_numbers(card_rows)
+    card_dataset_profile(card_rows).write.mode("errorifexists").json(f"{folder}/{PROFILE}")
     usable = usable_rows(numbered)
     split = stratified_split(usable, seed)
     split.write.mode("errorifexists").partitionBy("split").parquet(f"{folder}/{SPLITS}")
