@@ -381,8 +381,10 @@ def remember_bundle(spark: SparkSession, root: str, folder: str) -> None:
 # Jobs over a data root
 
 
-def _usable(spark, root: str) -> DataFrame:
-    return usable_rows(card_row_numbers(T.read_card_rows(spark, root)))
+def _usable(spark, root: str, numbered: bool = True) -> DataFrame:
+    """Usable labelled rows; numbered in file order only when a job needs row indexes."""
+    rows = T.read_card_rows(spark, root)
+    return usable_rows(card_row_numbers(rows) if numbered else rows)
 
 
 def run_stratified_holdout_split(spark, root: str) -> DataFrame:
@@ -393,11 +395,11 @@ def run_stratified_holdout_split(spark, root: str) -> DataFrame:
 
 
 def run_positive_class_weight(spark, root: str) -> DataFrame:
-    return class_weight(_usable(spark, root))
+    return class_weight(_usable(spark, root, numbered=False))
 
 
 def run_feature_scaling_stats(spark, root: str) -> DataFrame:
-    return scaler_stats(_usable(spark, root))
+    return scaler_stats(_usable(spark, root, numbered=False))
 
 
 def run_standardize_card_features(spark, root: str) -> DataFrame:
