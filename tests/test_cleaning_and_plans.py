@@ -32,6 +32,7 @@ def test_coerce_and_drop(spark):
     cols = ", ".join(f"{n} string" if n == "V7" else f"{n} double" for n in schemas.FEATURES)
     good = [1.0] * 30
     rows = []
+    # Made-up feature text for the test, including a value that is not a number.
     for v7 in ("1.5", "abc", None):
         r = list(good)
         r[7] = v7
