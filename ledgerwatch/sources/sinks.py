@@ -9,19 +9,20 @@ of an attempt that failed before committing are replaced.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 JDBC_BATCH_ROWS = 1000
 
 
 def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` has committed."""
-    try:
-        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+    """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists).
+
+    Asks the folder's Hadoop file system, so it works for any storage Spark
+    writes to and does not raise for a folder that does not exist yet.
+    """
+    sc = spark.sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
 
 
 def write_once(df: DataFrame, folder: str) -> bool:
