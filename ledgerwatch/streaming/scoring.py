@@ -32,6 +32,7 @@ from ledgerwatch import schemas
 from ledgerwatch.functions import decisions as D
 from ledgerwatch.functions import json_codec as J
 from ledgerwatch.operators.cleaning import project_existing
+from ledgerwatch.operators.messages import validate_event_messages
 from ledgerwatch.plans import training
 from ledgerwatch.session import new_run_folder
 from ledgerwatch.sources import tables as T
@@ -152,6 +153,32 @@ def start_scoring(
     return writer.start()
 
 
+def start_quarantine(
+    records: DataFrame,
+    folder: str,
+    checkpoint: str,
+    available_now: bool = True,
+    trigger: str = TRIGGER,
+):
+    """Keep the records the scorer drops, raw and with their reason, under ``folder``.
+
+    Runs beside the scorer on the same topic with its own checkpoint. It
+    writes through Spark's file sink, whose commit log makes each micro-batch
+    appear exactly once, partitioned by reason ('unreadable' or
+    'bad_feature').
+    """
+    validated = validate_event_messages(records)
+    rejected = validated.where(~F.col("accepted")).drop("accepted")
+    writer = (
+        rejected.writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("reason")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored transactions, in detector output order (id last)."""
     return _read(spark, folder, TRANSACTIONS, schemas.TRANSACTIONS_SCHEMA).select(*schemas.SCORED_OUTPUT_COLUMNS)

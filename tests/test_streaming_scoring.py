@@ -125,3 +125,18 @@ def test_kafka_source_needs_its_connector(spark):
     # This environment ships no Kafka connector: the source must fail loudly, not fall back.
     with pytest.raises(Exception, match="(?i)kafka"):
         topic.stream_records(spark, bootstrap_servers="localhost:9092")
+
+
+def test_quarantine_stream_keeps_what_the_scorer_drops(spark):
+    from ledgerwatch.operators import messages as MS
+
+    folder = _split_topic(spark, "odd", 3)
+    run = new_run_folder(spark, "quarantine_stream")
+    S.run_to_end(S.start_quarantine(_stream(spark, folder), f"{run}/q", f"{run}/ck"))
+    got = {(r["partition"], r["offset"], r["reason"]) for r in spark.read.parquet(f"{run}/q").collect()}
+    records = spark.read.parquet(f"{data_dir('odd')}/txn_messages.parquet")
+    want = {(r["partition"], r["offset"], r["reason"])
+            for r in MS.validate_event_messages(records).where("NOT accepted").collect()}
+    assert got == want and len(got) > 0
+    scored = S.score_table(records).count()
+    assert scored + len(got) == records.count()
