@@ -335,8 +335,9 @@ def evaluate_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test-split metrics at the evaluation cut (p > 0.5) and the live cut (p >= threshold)."""
     scaler, classifier, threshold = load_bundle(spark, folder)
     scored = predict(test_split(spark, folder), scaler, classifier)
-    scored.write.mode("errorifexists").parquet(f"{folder}/test_scores")
-    lp = E.labelled_probabilities(spark.read.parquet(f"{folder}/test_scores"))
+    scores = new_run_folder(spark, "test_scores")
+    scored.write.parquet(scores)
+    lp = E.labelled_probabilities(spark.read.parquet(scores))
     auc = E.roc_auc(lp).first()["roc_auc"]
     rows = []
     for cut, inclusive in ((E.EVAL_CUT, False), (threshold, True)):

@@ -120,3 +120,14 @@ def test_class_is_never_a_feature(spark):
     a = {r["row_index"]: r["fraud_probability"] for r in TR.predict(usable, scaler, classifier).collect()}
     b = {r["row_index"]: r["fraud_probability"] for r in TR.predict(flipped, scaler, classifier).collect()}
     assert a == b
+
+
+def test_evaluation_can_run_twice_on_one_bundle(spark):
+    root = data_dir("sf0.001")
+    folder = new_run_folder(spark, "eval_twice")
+    TR.train_fraud_model(spark, spark.read.parquet(f"{root}/card_rows.parquet"), folder, trees=3).collect()
+    first = TR.evaluate_fraud_model(spark, folder).collect()
+    second = TR.evaluate_fraud_model(spark, folder).collect()
+    assert first == second and [r["cut"] for r in first] == [0.5, 0.7]
+    for r in first:
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] > 0
