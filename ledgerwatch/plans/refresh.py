@@ -42,6 +42,15 @@ def _stacked(name: str, one_row: DataFrame, items: list[tuple[str, Column]]) ->
     )
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Checkpoint a small result, computing it once (cached while it is written)."""
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 def _totals(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row: every count the KPI, share and band panels need."""
     t = transactions.select(
@@ -63,8 +72,8 @@ def _totals(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datetime = M.MONITORING_NOW) -> DataFrame:
-    totals = _totals(transactions, alerts).checkpoint()
-    newest = M.latest_rows(transactions).checkpoint()
+    totals = _saved(_totals(transactions, alerts))
+    newest = _saved(M.latest_rows(transactions))
 
     total, approved, rejected = (F.col(c) for c in ("total_transactions", "approved_count", "rejected_count"))
     kpis = _stacked("kpi", totals, [
