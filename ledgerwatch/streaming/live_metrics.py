@@ -111,12 +111,15 @@ def live_merchant_counts(transactions: DataFrame) -> DataFrame:
 
 
 def event_time_window_counts(records: DataFrame, lateness: str = LATENESS, window: str = WINDOW) -> DataFrame:
-    """Complete decoded events per event-time window (append mode).
-
-    A window is written once the watermark (latest event time seen minus
-    ``lateness``) passes its end; events arriving later than that are
-    dropped. Records with an unparsable event time cannot be placed and are
-    left out.
+    """Complete decoded events per event-time window, with a lateness bound.
+
+    The watermark is the latest event time seen minus ``lateness``; a
+    window's state is dropped once the watermark passes its end, and events
+    arriving for such a window are dropped. In append mode a window is
+    written once, when it closes; in update mode it is written whenever its
+    count changes (readers keep each window's latest row), so windows still
+    open when the input ends are reported too. Records with an unparsable
+    event time cannot be placed and are left out.
     """
     decoded = J.with_decoded_event(records).select(*J.event_fields())
     events = decoded.where(J.complete_features()).select(
@@ -130,6 +133,20 @@ def event_time_window_counts(records: DataFrame, lateness: str = LATENESS, windo
     )
 
 
+def run_event_time_windows(spark, records: DataFrame, mode: str = "update") -> DataFrame:
+    """Run the window counts over a record stream to its end; each window's final count."""
+    run = new_run_folder(spark, "event_time_windows")
+    run_to_end(start(event_time_window_counts(records), f"{run}/out", f"{run}/checkpoint", mode))
+    if mode == "update":
+        out = latest_per_key(spark, f"{run}/out", ["window_start", "window_end"])
+    else:
+        batches = _batches(spark, f"{run}/out")
+        out = batches.drop("batch_id") if batches is not None else None
+    if out is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, events long")
+    return out
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data root: stream the stored tables to the end, return the result
 
@@ -170,14 +187,7 @@ def run_live_merchant_counts_stream(spark, root: str) -> DataFrame:
 
 
 def run_event_time_window_counts_stream(spark, root: str) -> DataFrame:
-    agg = event_time_window_counts(T.stream_table(spark, root, schemas.TXN_MESSAGES))
-    folder = _run(spark, "event_time_windows", agg, "append")
-    batches = _batches(spark, folder)
-    if batches is None:
-        empty = "window_start timestamp, window_end timestamp, events long"
-        return spark.createDataFrame([], empty)
-    return batches.drop("batch_id")
-
+    return run_event_time_windows(spark, T.stream_table(spark, root, schemas.TXN_MESSAGES))
 
 
 class SeriesRefresher:

@@ -100,3 +100,18 @@ def test_live_series_over_many_triggers_equal_batch(spark):
     assert [g[0] for g in got_v] == [w[0] for w in want_v]
     assert all(abs(g[1] - w[1]) < 1e-6 for g, w in zip(got_v, want_v))
     assert spark.read.parquet(f"{run}/out/slice").select("batch_id").distinct().count() == 5
+
+
+def test_event_time_windows_update_mode_drops_only_late_events(spark):
+    root = new_run_folder(spark, "topic_by_arrival")
+    records = spark.read.parquet(f"{data_dir('sf0.01')}/txn_messages.parquet")
+    records.repartitionByRange(6, "timestamp").write.parquet(f"{root}/txn_messages.parquet")
+    stream = spark.readStream.schema(schemas.TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(
+        f"{root}/txn_messages.parquet")
+    got = {r["window_start"]: r["events"] for r in L.run_event_time_windows(spark, stream).collect()}
+    exact = {r["window_start"]: r["events"] for r in L.event_time_window_counts(records).collect()}
+    assert got and set(got) <= set(exact)
+    assert all(got[w] <= exact[w] for w in got)
+    # The newest windows are on time: nothing of theirs is dropped.
+    newest = max(exact)
+    assert got[newest] == exact[newest]
