@@ -187,15 +187,21 @@ def roc_auc(lp: DataFrame) -> DataFrame:
     )
 
 
-# Brute force over all (positive, negative) pairs: the definition itself.
+# Rank form: each positive scores the negatives below it, plus half the ties.
 ROC_AUC_EXACT_SQL = f"""
 WITH d AS ({_LP_SQL}),
-pos AS (SELECT p FROM d WHERE label = 1),
-neg AS (SELECT p FROM d WHERE label = 0)
-SELECT (SELECT count(*) FROM pos) AS positives,
-       (SELECT count(*) FROM neg) AS negatives,
-       (SELECT avg(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END)
-          FROM pos a, neg b) AS roc_auc
+g AS (
+  SELECT p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM d GROUP BY p),
+c AS (
+  SELECT pos, neg,
+         coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM g),
+t AS (SELECT coalesce(sum(pos), 0) AS positives, coalesce(sum(neg), 0) AS negatives,
+             sum(pos * (below + neg / 2.0)) AS num FROM c)
+SELECT positives::BIGINT AS positives, negatives::BIGINT AS negatives,
+       CASE WHEN positives = 0 OR negatives = 0 THEN NULL ELSE num / (positives * negatives) END AS roc_auc
+FROM t
 """
 
 
@@ -215,14 +221,17 @@ def roc_curve(lp: DataFrame) -> DataFrame:
 
 ROC_CURVE_POINTS_SQL = f"""
 WITH d AS ({_LP_SQL}),
-v AS (SELECT DISTINCT p FROM d),
-t AS (SELECT count(*) FILTER (WHERE label = 1) AS np, count(*) FILTER (WHERE label = 0) AS nn FROM d)
-SELECT v.p AS threshold,
-       (SELECT count(*) FROM d WHERE d.label = 1 AND d.p >= v.p) AS tp,
-       (SELECT count(*) FROM d WHERE d.label = 0 AND d.p >= v.p) AS fp,
-       CASE WHEN t.np = 0 THEN NULL ELSE (SELECT count(*) FROM d WHERE d.label = 1 AND d.p >= v.p) / t.np END AS tpr,
-       CASE WHEN t.nn = 0 THEN NULL ELSE (SELECT count(*) FROM d WHERE d.label = 0 AND d.p >= v.p) / t.nn END AS fpr
-FROM v, t
+g AS (
+  SELECT p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM d GROUP BY p),
+c AS (
+  SELECT p, sum(pos) OVER (ORDER BY p DESC) AS tp, sum(neg) OVER (ORDER BY p DESC) AS fp,
+         sum(pos) OVER () AS np, sum(neg) OVER () AS nn
+  FROM g)
+SELECT p AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
+       CASE WHEN np = 0 THEN NULL ELSE tp / np END AS tpr,
+       CASE WHEN nn = 0 THEN NULL ELSE fp / nn END AS fpr
+FROM c
 """
 
 

@@ -94,3 +94,16 @@ def test_no_predicted_positives_gives_zero_precision(spark):
     report = {r["label"]: r for r in E.classification_report(_lp(spark, [(0, 0.1), (1, 0.2)])).collect()}
     assert report["1"]["precision"] == 0.0
     assert report["1"]["recall"] == 0.0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_auc_equals_pairwise_definition(spark, duck, scale):
+    rows = duck(scale).execute(
+        "SELECT Class, fraud_probability FROM scored_transactions WHERE Class IN (0, 1) "
+        "AND fraud_probability IS NOT NULL AND NOT isnan(fraud_probability)").fetchall()
+    pos = [p for c, p in rows if c == 1]
+    neg = [p for c, p in rows if c == 0]
+    brute = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
+    got = E.run_roc_auc_exact(spark, data_dir(scale)).first()
+    assert (got["positives"], got["negatives"]) == (len(pos), len(neg))
+    assert got["roc_auc"] == pytest.approx(brute, abs=1e-12)
