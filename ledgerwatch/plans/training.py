@@ -38,6 +38,7 @@ from ledgerwatch.operators import evaluation as E
 from ledgerwatch.operators.card_data import card_dataset_profile, card_row_numbers
 from ledgerwatch.operators.ordering import ROWS_PER_RANGE, running_totals
 from ledgerwatch.session import new_run_folder, shared_root
+from ledgerwatch.sources import sinks
 from ledgerwatch.sources import tables as T
 
 TEST_SHARE = 0.2
@@ -262,19 +263,18 @@ def load_bundle(spark: SparkSession, folder: str) -> tuple[PipelineModel, Pipeli
     """
     parts = []
     for part in (SCALER, CLASSIFIER):
-        try:
-            parts.append(PipelineModel.load(f"{folder}/{part}"))
-        except Exception as err:
-            raise MissingBundlePart(f"model bundle {folder} has no usable {part}: {err}") from err
+        path = f"{folder}/{part}"
+        if not sinks.exists(spark, path):
+            raise MissingBundlePart(f"model bundle {folder} has no {part}")
+        parts.append(PipelineModel.load(path))
     threshold = D.DEFAULT_THRESHOLD
-    try:
-        sidecar = spark.read.json(f"{folder}/{THRESHOLD_FILE}")
+    sidecar_path = f"{folder}/{THRESHOLD_FILE}"
+    if sinks.exists(spark, sidecar_path):
+        sidecar = spark.read.json(sidecar_path)
         if "threshold" in sidecar.columns:
             value = sidecar.select("threshold").first()
             if value is not None and value[0] is not None:
                 threshold = float(value[0])
-    except Exception:
-        threshold = D.DEFAULT_THRESHOLD
     return parts[0], parts[1], threshold
 
 

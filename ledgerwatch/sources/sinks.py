@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 JDBC_BATCH_ROWS = 1000
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists).
-
-    Asks the folder's Hadoop file system, so it works for any storage Spark
-    writes to and does not raise for a folder that does not exist yet.
-    """
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its Hadoop file system (any storage Spark writes to)."""
     sc = spark.sparkContext
-    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target))
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
 def write_once(df: DataFrame, folder: str) -> bool:

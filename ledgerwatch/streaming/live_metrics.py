@@ -58,10 +58,8 @@ def run_to_end(query) -> None:
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(folder)
-    except Exception:
-        return None
+    """Every trigger's output under ``folder``; None before the first trigger wrote."""
+    return spark.read.parquet(folder) if sinks.exists(spark, folder) else None
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:

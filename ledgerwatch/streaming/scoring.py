@@ -195,11 +195,12 @@ def read_batch_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+    """A stored table, or an empty one when no batch has written to it yet."""
     path = f"{folder.rstrip('/')}/{table}"
-    try:
-        return spark.read.parquet(path).drop("batch_id") if table != BATCH_LOG else spark.read.parquet(path)
-    except Exception:
+    if not sinks.exists(spark, path):
         return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(path)
+    return stored if table == BATCH_LOG else stored.drop("batch_id")
 
 
 def run_to_end(query) -> None:
