@@ -142,40 +142,65 @@ def event_lag_by_hour(records: DataFrame, late_after_s: float = LATE_AFTER_S) ->
     )
 
 
+# Later copies are removed with a broadcast anti-join when there are at most
+# this many of them; beyond it, with a shuffled one.
+MAX_BROADCAST_COPIES = 2_000_000
+
+
 def clean_event_table(records: DataFrame, folder: str) -> dict[str, int]:
     """Write decoded, complete events with byte-identical redeliveries removed.
 
     Records with equal non-null key and equal value are one event; the one
     with the smallest (partition, offset) is kept. Records sharing only a
-    transaction id stay. Grouping happens on the raw bytes before decoding,
-    so each distinct value is parsed once. Returns the counts of records
-    read, dropped as incomplete and merged into an earlier copy.
+    transaction id stay. Values are compared by their SHA-256 digest, so
+    finding the copies shuffles only (key, digest, partition, offset), never
+    the record bodies; the later copies found (few, in practice) are then
+    removed from the records with an anti-join, broadcast when their counted
+    number is small. Returns the counts of records read, dropped as
+    incomplete and merged into an earlier copy.
     """
-    raw = records.select("partition", "offset", "key", "value")
-    first = F.min(F.struct("partition", "offset"))
-    keyed = raw.where(F.col("key").isNotNull()).groupBy("key", "value").agg(
-        first.alias("_first"), F.count(F.lit(1)).alias("_copies")
-    ).select(
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        "value",
-        "_copies",
+    spark = records.sparkSession
+    ids = records.where(F.col("key").isNotNull()).select(
+        "partition", "offset", "key", F.sha2(F.col("value"), 256).alias("_digest")
     )
-    unkeyed = raw.where(F.col("key").isNull()).select(
-        "partition", "offset", "value", F.lit(1).cast("long").alias("_copies")
-    )
-    decoded = J.with_decoded_event(keyed.unionByName(unkeyed))
+    groups = ids.groupBy("key", "_digest").agg(
+        F.min(F.struct("partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_copies")
+    ).where(F.col("_copies") >= 2)
+    copies = ids.join(groups, ["key", "_digest"]).where(
+        F.struct("partition", "offset") != F.col("_first")
+    ).select("partition", "offset")
+    copies_folder = new_run_folder(spark, "redelivered_copies")
+    copies.write.parquet(copies_folder)
+    later = spark.read.parquet(copies_folder)
+    if later.count() <= MAX_BROADCAST_COPIES:
+        later = F.broadcast(later)
+    kept = records.select("partition", "offset", "value").join(later, ["partition", "offset"], "left_anti")
+
+    decoded = J.with_decoded_event(kept)
     complete = F.coalesce(J.complete_features("_event"), F.lit(False))
     counts = Observation("clean_event_table")
     observed = decoded.observe(
         counts,
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("records"),
-        F.coalesce(F.sum(F.when(~complete, F.col("_copies"))), F.lit(0)).alias("dropped"),
-        F.coalesce(F.sum(F.when(complete, F.col("_copies") - 1)), F.lit(0)).alias("merged"),
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(~complete).alias("dropped_kept"),
     )
     table = observed.where(complete).select("partition", "offset", *J.event_fields())
     table.write.mode("errorifexists").parquet(folder)
-    return {k: int(v) for k, v in counts.get.items()}
+    seen = counts.get
+    total = records.count()
+    merged_all = total - seen["kept"]
+    # Copies of incomplete records were merged too, but count as dropped.
+    merged_incomplete = (
+        records.join(later, ["partition", "offset"], "left_semi")
+        .transform(J.with_decoded_event)
+        .where(~F.coalesce(J.complete_features("_event"), F.lit(False)))
+        .count()
+    )
+    return {
+        "records": int(total),
+        "dropped": int(seen["dropped_kept"] + merged_incomplete),
+        "merged": int(merged_all - merged_incomplete),
+    }
 
 
 # --------------------------------------------------------------------------
