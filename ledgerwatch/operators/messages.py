@@ -98,17 +98,34 @@ def missing_feature_report(records: DataFrame) -> DataFrame:
     ).select("feature", "records", "missing", "nonfinite")
 
 
-def redelivered_messages(records: DataFrame) -> DataFrame:
-    """Groups of byte-identical (key, value) records delivered two or more times."""
-    keyed = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    groups = keyed.groupBy("key", "value").agg(
+def redelivered_messages(records: DataFrame, max_broadcast_groups: int = 2_000_000) -> DataFrame:
+    """Groups of byte-identical (key, value) records delivered two or more times.
+
+    Values are grouped by their SHA-256 digest, so the aggregation shuffles
+    only keys, digests, offsets and timestamps; the body of each repeated
+    group is then fetched from its first delivery, through a broadcast join
+    when the counted number of repeated groups is small.
+    """
+    spark = records.sparkSession
+    keyed = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn(
+        "_digest", F.sha2(F.col("value"), 256)
+    )
+    groups = keyed.groupBy("key", "_digest").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
-    )
-    return groups.where(F.col("deliveries") >= 2).select(
+        F.min(F.struct("partition", "offset")).alias("_first"),
+    ).where(F.col("deliveries") >= 2)
+    folder = new_run_folder(spark, "redelivered_groups")
+    groups.write.parquet(folder)
+    repeated = spark.read.parquet(folder)
+    if repeated.count() <= max_broadcast_groups:
+        repeated = F.broadcast(repeated)
+    bodies = keyed.select("partition", "offset", "key", "_digest", "value").join(repeated, ["key", "_digest"])
+    first = bodies.where(F.struct("partition", "offset") == F.col("_first"))
+    return first.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         "deliveries",
