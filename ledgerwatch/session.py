@@ -49,9 +49,10 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for written tables and checkpoints, read from the session.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    local-mode session without one gets a fresh private folder, recorded as
-    its checkpoint folder; any other session without one is an error, since
-    a machine-local folder is not visible to every executor.
+    local-mode session without one gets a fresh private folder, set as its
+    context's checkpoint folder (the setting itself cannot change once the
+    session runs); any other session without one is an error, since a
+    machine-local folder is not visible to every executor.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -62,10 +63,8 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) that every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="ledgerwatch-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerwatch.session import new_run_folder, shared_root
 
 
@@ -12,16 +14,37 @@ def test_shared_root_follows_the_setting(spark):
     assert a != b and a.startswith(f"{root}/job/") and b.startswith(f"{root}/job/")
 
 
-def test_local_session_without_setting_gets_a_private_folder(spark):
-    saved = spark.conf.get("spark.checkpoint.dir")
-    saved_context = spark.sparkContext.getCheckpointDir()
-    spark.conf.unset("spark.checkpoint.dir")
-    try:
-        if saved_context is None:
-            made = shared_root(spark)
-            assert made and spark.conf.get("spark.checkpoint.dir") == made
-            assert shared_root(spark) == made
-        else:
-            assert shared_root(spark) == saved_context.rstrip("/")
-    finally:
-        spark.conf.set("spark.checkpoint.dir", saved)
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = f"file:{folder}/set-by-context"
+
+
+class _Session:
+    # A stand-in session: no checkpoint setting, as when a caller built its own.
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_local_session_without_setting_gets_a_private_folder():
+    session = _Session("local[4]")
+    first = shared_root(session)
+    assert first.endswith("/set-by-context")
+    assert shared_root(session) == first
+
+
+def test_cluster_session_without_setting_is_an_error():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(_Session("yarn"))
