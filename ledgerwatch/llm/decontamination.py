@@ -27,31 +27,27 @@ BROADCAST_SEEDS = 2_000_000
 
 def _words(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _seeds(hashes: Column, masks: tuple[str, ...]) -> Column:
-    """(position, seed) for every window and mask; none for texts shorter than a window."""
-    span = len(masks[0])
+    """Seeds of all windows, one mask after the other; none for texts shorter than a window."""
+    last = F.size(hashes) - len(masks[0])
 
-    def seeds(number: int, mask: str) -> Column:
+    def seeds(mask: str) -> Column:
         used = [k for k, bit in enumerate(mask) if bit == "1"]
-        return F.transform(
-            F.sequence(F.lit(0), F.size(hashes) - span),
-            lambda i: F.struct(
-                i.alias("at"), F.xxhash64(F.lit(number), *[F.get(hashes, i + k) for k in used]).alias("seed")
-            ),
-        )
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in used]))
 
-    every = F.concat(*[seeds(n, m) for n, m in enumerate(masks)])
-    return F.when(F.size(hashes) >= span, every)
+    return F.when(last >= 0, F.concat(*map(seeds, masks)))
 
 
 def _with_seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     """One row (key, words, at, seed) per window and mask."""
     split = texts.select(key, _words(F.col("text")).alias("words"))
     hashed = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    return hashed.select(key, "words", F.explode(_seeds(F.col("hashes"), masks)).alias("s")).select(key, "words", "s.*")
+    seeds = hashed.select(key, "words", F.posexplode(_seeds(F.col("hashes"), masks)).alias("number", "seed"))
+    windows = F.size("words") - len(masks[0]) + 1
+    return seeds.select(key, "words", (F.col("number") % windows).alias("at"), "seed")
 
 
 def _best_stretch(words: Column, item: Column, shift: Column) -> Column:

@@ -33,7 +33,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 RANK_STEP = 512
 # Different words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
 ROWS_PER_BATCH = 256
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, codes binary"
 
@@ -107,11 +107,12 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.id_type = np.dtype("<u2" if len(self.ends_word) <= 1 << 16 else "<u4")
         self.words: dict[bytes, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [np.array(e.ids, self.id_type).tobytes() for e in found]
 
     def _learn(self, unknown: set[bytes]) -> None:
         """Ids of new words. Plain words are encoded many at a time and cut apart at the tokens that end a word."""
@@ -125,11 +126,11 @@ class WordEncoder:
         for start in range(0, len(plain), 500):
             block = plain[start : start + 500]
             joined = self.tokenizer.encode(b" ".join(block).decode(), add_special_tokens=False)
-            ids = np.array(joined.ids, "<u4")
+            ids = np.array(joined.ids, self.id_type)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(block):
                 data, at = ids.tobytes(), 0
-                for word, end in zip(block, (ends * 4).tolist(), strict=True):
+                for word, end in zip(block, (ends * self.id_type.itemsize).tolist(), strict=True):
                     self.words[word] = data[at:end]
                     at = end
             else:
@@ -137,8 +138,8 @@ class WordEncoder:
         self.words.update(zip(others, self._whole([w.decode() for w in others]), strict=True))
         self.words.update({word: self.words[base] + self.words[word[-1:]] for word, base in ending.items()})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, as the tokenizer gives them for the whole text.
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, as the tokenizer gives them for the whole text.
 
         Words are told apart at ASCII white space and lower-cased in A-Z, as
         the tokenizer does itself. Texts that may hold a special token go to
@@ -148,15 +149,17 @@ class WordEncoder:
         for text in texts:
             data = text.encode().lower()
             split.append(None if any(s in data for s in self.specials) else data.split())
-        unknown = {w for words in split if words for w in words} - self.words.keys()
+        present = set().union(*filter(None, split))
+        unknown = present - self.words.keys()
         if len(self.words) + len(unknown) > REMEMBERED_WORDS:
             self.words.clear()
-            unknown = {w for words in split if words for w in words}
+            unknown = present
         self._learn(unknown)
-        return [
+        ids = [
             self._whole([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
             for text, words in zip(texts, split, strict=True)
         ]
+        return [np.frombuffer(i, self.id_type) for i in ids]
 
 
 @lru_cache(maxsize=1)
@@ -171,14 +174,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     tokenizer must drop white space, lower-case, and mark the ends of words.
     """
     source = Path(tokenizer_file or tokenizer_path(TOKENIZER_FILE)).read_bytes()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, total = _encoder(source), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_BATCH):
                 rows = batch.iloc[start : start + ROWS_PER_BATCH]
-                ids = [np.frombuffer(e + end, "<u4") for e in encoder.encode([t or "" for t in rows["text"]])]
+                ids = [np.append(e.astype(np.uint32), np.uint32(end_id)) for e in encoder.encode([t or "" for t in rows["text"]])]
                 counts = np.array([len(i) for i in ids], np.int64)
                 starts = total + np.cumsum(counts) - counts
                 total += int(counts.sum())

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from heapq import nsmallest
 from itertools import combinations
 from zlib import crc32
 
@@ -159,13 +160,14 @@ def _separator(x: np.ndarray, y: np.ndarray, cost: float = 1.0, passes: int = 60
 def _one_of_each(texts: dict[str, int]) -> tuple[list[set[str]], list[set[str]]]:
     """Word sets of toxic and of clean texts, one of each group of near copies.
 
-    Texts whose smallest word hash is equal mostly share their words; without
-    this, chance words of an often copied toxic text would look toxic.
+    Texts whose six smallest word hashes are equal share most of their words;
+    without this, chance words of an often copied toxic text would look toxic.
     """
-    kept: dict[tuple[int, int], set[str]] = {}
+    kept: dict[tuple[int, tuple[int, ...]], set[str]] = {}
     for text, label in texts.items():
         if words := words_of(text):
-            kept.setdefault((label, min(crc32(w.encode()) for w in words)), words)
+            smallest = tuple(nsmallest(6, (crc32(w.encode()) for w in words)))
+            kept.setdefault((label, smallest), words)
     return [w for (label, _), w in kept.items() if label], [w for (label, _), w in kept.items() if not label]
 
 
