@@ -34,13 +34,14 @@ DECAY = 0.6
 SUBSEQUENCE = 4
 LETTERS = 32
 LONGEST_WORD = 20  # longer runs of letters are read in overlapping pieces
-LANDMARKS = 160
-EXAMPLES = 6_000  # words of each class in a training round
+LANDMARKS = 240
+EXAMPLES = 4_000  # words of each class in a training round
 SCALE = 6.0  # how fast the score rises with the margin
 FOLDS, HELD_OUT_FOLD = 5, 0
 # Labelled texts of each class for training; this bounds what reaches the driver.
 TEXTS_PER_CLASS = 2_500
 REMEMBERED_WORDS = 600_000
+BLAME = 5.0
 
 _WORD = re.compile(r"\w+(?:[-.*'’]\w+)*")
 _INSERTED = re.compile(r"[\W\d_]+")
@@ -160,18 +161,19 @@ def _separator(x: np.ndarray, y: np.ndarray, cost: float = 1.0, passes: int = 60
 def _one_of_each(texts: dict[str, int]) -> tuple[list[set[str]], list[set[str]]]:
     """Word sets of toxic and of clean texts, one of each group of near copies.
 
-    Texts whose six smallest word hashes are equal share most of their words;
-    without this, chance words of an often copied toxic text would look toxic.
+    Texts whose two smallest hashes of longer words are equal share most of
+    their words. Without this, chance words of an often copied toxic text
+    would look toxic.
     """
     kept: dict[tuple[int, tuple[int, ...]], set[str]] = {}
     for text, label in texts.items():
         if words := words_of(text):
-            smallest = tuple(nsmallest(6, (crc32(w.encode()) for w in words)))
+            smallest = tuple(nsmallest(2, (crc32(w.encode()) for w in words if len(w) >= 6)))
             kept.setdefault((label, smallest), words)
     return [w for (label, _), w in kept.items() if label], [w for (label, _), w in kept.items() if not label]
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds: int = 4) -> ToxicityModel | None:
+def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds: int = 3) -> ToxicityModel | None:
     """Fit the machine to labelled texts; None unless both classes occur.
 
     Labels hold for texts, not words. At first, words that occur in several
@@ -223,7 +225,7 @@ def _worst_word(model: ToxicityModel, words: set[str]) -> str:
     return ordered[int(model.word_margins(ordered).argmax())]
 
 
-def _separator(x: np.ndarray, y: np.ndarray, count: np.ndarray, cost: float = 100.0, steps: int = 500) -> np.ndarray:
+def _separator(x: np.ndarray, y: np.ndarray, count: np.ndarray, cost: float = 1_000.0, steps: int = 1_000) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, both classes weighted equally.
 
     Accelerated gradient descent; ``count`` says how often each example occurs.
@@ -239,12 +241,16 @@ def _separator(x: np.ndarray, y: np.ndarray, count: np.ndarray, cost: float = 10
 
 
 def _best_cut(bad: np.ndarray, good: np.ndarray) -> float:
-    """The cut with the fewest errors, each class counted by its share; the middle of the gap it lies in."""
+    """The cut with the least harm, in the middle of the gap it lies in.
+
+    A blamed clean text counts as much as BLAME missed toxic ones, by the
+    shares of their classes.
+    """
     values = np.unique(np.concatenate([bad, good]))
     middles = (values[1:] + values[:-1]) / 2 if len(values) > 1 else values
     missed = np.searchsorted(np.sort(bad), middles) / len(bad)
     blamed = 1 - np.searchsorted(np.sort(good), middles) / len(good)
-    errors = missed + blamed
+    errors = missed + BLAME * blamed
     best = np.flatnonzero(errors <= errors.min() + 1e-12)
     widths = np.diff(values)[best] if len(values) > 1 else np.ones(1)
     return float(middles[best[widths.argmax()]])
