@@ -1,32 +1,33 @@
 """JSON transaction events: lenient decoding and producer-style encoding.
 
-Decoding is ``from_json`` with the fixed 40-field schema in permissive
-mode: fields match by exact name, a field of the wrong JSON type is null,
-unknown keys are ignored, and the bare tokens NaN and Infinity read as
-those doubles. Anything that is not a JSON object (null, empty, plain text,
-an array, cut-off JSON) decodes to all-null fields.
-
-Spark's reader also reads the *text* "NaN" or "Infinity" in a number field
-as that double, where the event format treats it as text of the wrong
-type. ``strict_text=True`` nulls such values; it consults the raw text for
-every non-finite feature and costs noticeably more per record, so it is off
-by default. Whether a value is an
-object is decided without a second parse for well-formed records: only
-records the typed parse flags as corrupt (bad JSON, or a mistyped field)
-are re-read as a generic map.
+Decoding reads a record as the only element of an array of events, with the
+fixed 40-field schema. Anything but a single JSON object (null, empty, plain
+text, an array, cut-off JSON, an object with text after it) gives no element
+or another number of them, and decodes to all-null fields. Fields match by
+exact name, a field of the wrong JSON type is null, unknown keys are ignored,
+and the bare tokens NaN and Infinity read as those doubles.
+
+Spark's reader is laxer in two places, which are put right here: it reads the
+quoted text "NaN" or "Infinity" as a number, and it reads a number, boolean,
+object or array as the text of a string field. The raw text is searched only
+in records where such a value can be meant.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch import schemas
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(schemas.EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_TEXT_FIELDS = [f.name for f in schemas.EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+_QUOTED_NON_FINITE = r'"(' + "|".join(schemas.FEATURES) + r')"\s*:\s*"[+-]?(NaN|Infinity|INF)"'
+# How Spark renders a JSON value that wasn't text.
+_NOT_TEXT = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[+-]?(NaN|Infinity|INF)|[{\[].*)$"
 
 # Order of the fields in a published event: identifiers and attributes,
 # the label, then the model features.
@@ -47,29 +48,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_decoded_event(df: DataFrame, value: str = "value", strict_text: bool = False) -> DataFrame:
+def with_decoded_event(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_is_object`` and ``_event`` (null struct unless a JSON object)."""
     text = _col(value).cast("string")
-    parsed = df.withColumn("_parsed", F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))
-    p = F.col("_parsed")
-    is_object = (
-        F.when(p.isNull(), F.lit(False))
-        .when(p[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.from_json(text, "map<string,string>").isNotNull())
-    )
-    out = parsed.withColumn("_is_object", is_object)
+    may_be_quoted = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
+    readable = F.when(may_be_quoted, F.regexp_replace(text, _QUOTED_NON_FINITE, '"$1":null')).otherwise(text)
+    events = F.from_json(F.concat(F.lit("["), readable, F.lit("]")), T.ArrayType(schemas.EVENT_SCHEMA), _OPTIONS)
+    parsed = df.withColumn("_parsed", events)
+    event = F.get("_parsed", F.lit(0))
+    is_object = F.coalesce((F.size("_parsed") == 1) & event.isNotNull(), F.lit(False))
     fields = [
-        (_number_not_text(p[name], name, text) if strict_text and name in schemas.FEATURES else p[name]).alias(name)
+        (_text_only(event[name], name, text) if name in _TEXT_FIELDS else event[name]).alias(name)
         for name in schemas.EVENT_COLUMNS
     ]
+    out = parsed.withColumn("_is_object", is_object)
     return out.withColumn("_event", F.when(F.col("_is_object"), F.struct(*fields))).drop("_parsed")
 
 
-def _number_not_text(value: Column, name: str, text: Column) -> Column:
-    """Null a non-finite double that the JSON held as a quoted string."""
-    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+def _text_only(value: Column, name: str, text: Column) -> Column:
+    """Null a string field whose JSON value was no string."""
+    unquoted = value.rlike(_NOT_TEXT) & ~text.rlike(f'"{name}"\\s*:\\s*"')
+    return F.when(~F.coalesce(unquoted, F.lit(False)), value)
+
+
+def decoded_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a barrier that later filters can't pass.
+
+    A filter on decoded fields would otherwise be moved below the decoding
+    with a second copy of it, and each record would be parsed twice.
+    """
+    return df.observe(f"decoded_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("records"))
 
 
 def event_fields(event: str = "_event") -> list[Column]:

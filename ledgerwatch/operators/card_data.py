@@ -19,7 +19,7 @@ from ledgerwatch.functions import producer as P
 from ledgerwatch.operators.ordering import with_file_row_index
 from ledgerwatch.session import new_run_folder
 from ledgerwatch.sources import tables as T
-from ledgerwatch.sources.topic import publish
+from ledgerwatch.sources.topic import publish, read_records
 
 CARD_COLUMNS = [f.name for f in schemas.CARD_SCHEMA.fields]
 
@@ -156,7 +156,7 @@ def run_publish_card_events(spark, root: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "published_events")
     publish(card_event_records(_numbered(spark, root), EVENT_CLOCK), folder=folder)
-    published = spark.read.parquet(folder)
+    published = read_records(spark, folder)
     return published.select(
         "row_index", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )

@@ -85,7 +85,7 @@ def missing_feature_report(records: DataFrame) -> DataFrame:
 
     One pass of conditional counts, unpivoted into 30 rows (always, zero-filled).
     """
-    decoded = J.with_decoded_event(records).where(F.col("_is_object"))
+    decoded = J.decoded_once(J.with_decoded_event(records)).where(F.col("_is_object"))
     counts = [F.count(F.lit(1)).alias("records")]
     for i, name in enumerate(schemas.FEATURES):
         c = F.col("_event")[name]
@@ -98,13 +98,13 @@ def missing_feature_report(records: DataFrame) -> DataFrame:
     ).select("feature", "records", "missing", "nonfinite")
 
 
-def redelivered_messages(records: DataFrame, max_broadcast_groups: int = 2_000_000) -> DataFrame:
+def redelivered_messages(records: DataFrame) -> DataFrame:
     """Groups of byte-identical (key, value) records delivered two or more times.
 
     Values are grouped by their SHA-256 digest, so the aggregation shuffles
     only keys, digests, offsets and timestamps; the body of each repeated
-    group is then fetched from its first delivery, through a broadcast join
-    when the counted number of repeated groups is small.
+    group is then fetched from its first delivery, which (partition, offset)
+    names, so that no group of copies meets in one task.
     """
     spark = records.sparkSession
     keyed = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn(
@@ -119,13 +119,11 @@ def redelivered_messages(records: DataFrame, max_broadcast_groups: int = 2_000_0
         F.min(F.struct("partition", "offset")).alias("_first"),
     ).where(F.col("deliveries") >= 2)
     folder = new_run_folder(spark, "redelivered_groups")
-    groups.write.parquet(folder)
-    repeated = spark.read.parquet(folder)
-    if repeated.count() <= max_broadcast_groups:
-        repeated = F.broadcast(repeated)
-    bodies = keyed.select("partition", "offset", "key", "_digest", "value").join(repeated, ["key", "_digest"])
-    first = bodies.where(F.struct("partition", "offset") == F.col("_first"))
-    return first.select(
+    groups.select("_first.*", "deliveries", "first_offset", "last_offset", "first_timestamp", "last_timestamp").write.parquet(
+        folder
+    )
+    bodies = records.select("partition", "offset", "key", "value")
+    return bodies.join(spark.read.parquet(folder), ["partition", "offset"]).select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         "deliveries",
@@ -159,11 +157,6 @@ def event_lag_by_hour(records: DataFrame, late_after_s: float = LATE_AFTER_S) ->
     )
 
 
-# Later copies are removed with a broadcast anti-join when there are at most
-# this many of them; beyond it, with a shuffled one.
-MAX_BROADCAST_COPIES = 2_000_000
-
-
 def clean_event_table(records: DataFrame, folder: str) -> dict[str, int]:
     """Write decoded, complete events with byte-identical redeliveries removed.
 
@@ -171,10 +164,10 @@ def clean_event_table(records: DataFrame, folder: str) -> dict[str, int]:
     with the smallest (partition, offset) is kept. Records sharing only a
     transaction id stay. Values are compared by their SHA-256 digest, so
     finding the copies shuffles only (key, digest, partition, offset), never
-    the record bodies; the later copies found (few, in practice) are then
-    removed from the records with an anti-join, broadcast when their counted
-    number is small. Returns the counts of records read, dropped as
-    incomplete and merged into an earlier copy.
+    the record bodies. The later copies found (few, in practice) are marked
+    with a join while the records are decoded and written, and the same pass
+    counts the records read, dropped as incomplete and merged into an earlier
+    copy, which are returned.
     """
     spark = records.sparkSession
     ids = records.where(F.col("key").isNotNull()).select(
@@ -188,36 +181,20 @@ def clean_event_table(records: DataFrame, folder: str) -> dict[str, int]:
     ).select("partition", "offset")
     copies_folder = new_run_folder(spark, "redelivered_copies")
     copies.write.parquet(copies_folder)
-    later = spark.read.parquet(copies_folder)
-    if later.count() <= MAX_BROADCAST_COPIES:
-        later = F.broadcast(later)
-    kept = records.select("partition", "offset", "value").join(later, ["partition", "offset"], "left_anti")
-
-    decoded = J.with_decoded_event(kept)
-    complete = F.coalesce(J.complete_features("_event"), F.lit(False))
-    counts = Observation("clean_event_table")
+    later = spark.read.parquet(copies_folder).withColumn("_copy", F.lit(True))
+    marked = records.select("partition", "offset", "value").join(later, ["partition", "offset"], "left")
+
+    decoded = J.with_decoded_event(marked).select("partition", "offset", "_copy", *J.event_fields())
+    complete = F.coalesce(J.complete_features(), F.lit(False))
+    counts = Observation()
     observed = decoded.observe(
         counts,
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(~complete).alias("dropped_kept"),
-    )
-    table = observed.where(complete).select("partition", "offset", *J.event_fields())
-    table.write.mode("errorifexists").parquet(folder)
-    seen = counts.get
-    total = records.count()
-    merged_all = total - seen["kept"]
-    # Copies of incomplete records were merged too, but count as dropped.
-    merged_incomplete = (
-        records.join(later, ["partition", "offset"], "left_semi")
-        .transform(J.with_decoded_event)
-        .where(~F.coalesce(J.complete_features("_event"), F.lit(False)))
-        .count()
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~complete).alias("dropped"),
+        F.count_if(complete & F.col("_copy")).alias("merged"),
     )
-    return {
-        "records": int(total),
-        "dropped": int(seen["dropped_kept"] + merged_incomplete),
-        "merged": int(merged_all - merged_incomplete),
-    }
+    observed.where(complete & F.col("_copy").isNull()).drop("_copy").write.mode("errorifexists").parquet(folder)
+    return {name: int(n or 0) for name, n in counts.get.items()}
 
 
 # --------------------------------------------------------------------------

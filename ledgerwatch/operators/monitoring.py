@@ -19,9 +19,9 @@ from ledgerwatch.functions import formats
 from ledgerwatch.functions import timecols as TC
 from ledgerwatch.sources import tables as T
 
-# Clock injected into the monitoring panels of the stored tables: the end of
-# the two days they cover, so every stored insert time lies before it.
-MONITORING_NOW = dt.datetime(2026, 3, 4, 0, 0, 0)
+# Clock for jobs over stored tables that cover two days: their end, so that
+# every stored insert time lies before it. Live callers pass their own clock.
+STORED_TABLES_NOW = dt.datetime(2026, 3, 4, 0, 0, 0)
 
 SLICE_ROWS = 5000  # newest scored rows the page fetches
 ALERT_SLICE_ROWS = 500  # newest alerts the page fetches
@@ -188,7 +188,7 @@ LIMIT 5000
 
 def normalize_rows(
     df: DataFrame,
-    now: dt.datetime = MONITORING_NOW,
+    now: dt.datetime,
     threshold: float = D.DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Clean stored rows for display.
@@ -214,9 +214,9 @@ def normalize_rows(
     if "status" in cols:
         raw_status = F.col("status")
     else:
-        raw_status = F.when(F.col("fraud_probability") >= F.lit(float(threshold)), F.lit(D.REJECTED)).otherwise(
-            F.lit(D.APPROVED)
-        )
+        # Spark orders NaN above every number.
+        reached = F.nanvl(F.col("fraud_probability").cast("double"), F.lit(None)) >= F.lit(float(threshold))
+        raw_status = F.when(reached, F.lit(D.REJECTED)).otherwise(F.lit(D.APPROVED))
     out = out.withColumn("status", F.coalesce(F.upper(raw_status), F.lit("NONE")))
     for name in ("Amount", "fraud_probability"):
         if name in cols:
@@ -225,18 +225,42 @@ def normalize_rows(
 
 
 def _zero_if_missing(c: Column) -> Column:
-    c = c.cast("double")
+    c = c.try_cast("double")
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
-def normalize_monitoring_rows(transactions: DataFrame, now: dt.datetime = MONITORING_NOW) -> DataFrame:
+def normalize_monitoring_rows(transactions: DataFrame, now: dt.datetime) -> DataFrame:
     """Newest 5,000 scored rows, cleaned for display."""
     return normalize_rows(latest_rows(transactions), now).select(
         "id", "detected_at", "time_str", "risk_score", "status", "Amount", "fraud_probability"
     )
 
 
-def normalize_monitoring_rows_sql(now: dt.datetime = MONITORING_NOW) -> str:
+def normalize_alert_rows(alerts: DataFrame, now: dt.datetime, limit: int | None = None) -> DataFrame:
+    """Stored alerts, cleaned for display; with ``limit`` only the newest ones."""
+    rows = alerts if limit is None else latest_rows(alerts, limit)
+    return normalize_rows(rows.drop("status"), now).select(
+        "id", "transaction_id", "detected_at", "time_str", "Amount", "fraud_probability", "risk_score", "status",
+        "alert_level",
+    )
+
+
+NORMALIZE_ALERT_ROWS_SQL = """
+SELECT id, transaction_id,
+       coalesce(detected_at, TIMESTAMP '2026-03-04 00:00:00') AS detected_at,
+       strftime(coalesce(detected_at, TIMESTAMP '2026-03-04 00:00:00'), '%H:%M:%S') AS time_str,
+       CASE WHEN Amount IS NULL OR isnan(Amount) THEN 0.0 ELSE Amount END AS Amount,
+       CASE WHEN fraud_probability IS NULL OR isnan(fraud_probability) THEN 0.0
+            ELSE fraud_probability END AS fraud_probability,
+       coalesce(risk_score, 0)::DOUBLE AS risk_score,
+       CASE WHEN fraud_probability >= 0.7 AND NOT isnan(fraud_probability) THEN 'REJECTED'
+            ELSE 'APPROVED' END AS status,
+       alert_level
+FROM fraud_alerts
+"""
+
+
+def normalize_monitoring_rows_sql(now: dt.datetime) -> str:
     ts = now.strftime("%Y-%m-%d %H:%M:%S")
     return f"""
 WITH s AS (
@@ -295,7 +319,7 @@ def _newest_slice(transactions: DataFrame, now: dt.datetime, rows: int) -> DataF
 
 def count_series(
     transactions: DataFrame,
-    now: dt.datetime = MONITORING_NOW,
+    now: dt.datetime,
     slice_rows: int = SLICE_ROWS,
     points: int = SERIES_POINTS,
 ) -> DataFrame:
@@ -318,7 +342,7 @@ def count_series(
     return kept.select("time_bucket", "transaction_count").orderBy("time_bucket")
 
 
-def count_series_sql(now: dt.datetime = MONITORING_NOW) -> str:
+def count_series_sql(now: dt.datetime) -> str:
     ts = now.strftime("%Y-%m-%d %H:%M:%S")
     return f"""
 WITH s AS (
@@ -345,7 +369,7 @@ ORDER BY time_bucket
 
 def volume_series(
     transactions: DataFrame,
-    now: dt.datetime = MONITORING_NOW,
+    now: dt.datetime,
     slice_rows: int = SLICE_ROWS,
     rows: int = VOLUME_ROWS,
     points: int = SERIES_POINTS,
@@ -360,7 +384,7 @@ def volume_series(
     return buckets.orderBy(F.desc("time_bucket")).limit(points).orderBy("time_bucket")
 
 
-def volume_series_sql(now: dt.datetime = MONITORING_NOW) -> str:
+def volume_series_sql(now: dt.datetime) -> str:
     ts = now.strftime("%Y-%m-%d %H:%M:%S")
     return f"""
 WITH s AS (
@@ -389,7 +413,7 @@ def series_peak(series: DataFrame) -> DataFrame:
     return series.agg(F.coalesce(F.max("transaction_count"), F.lit(0)).cast("long").alias("peak"))
 
 
-def series_peak_sql(now: dt.datetime = MONITORING_NOW) -> str:
+def series_peak_sql(now: dt.datetime) -> str:
     return f"SELECT coalesce(max(transaction_count), 0) AS peak FROM ({count_series_sql(now)})"
 
 
@@ -397,7 +421,7 @@ def series_peak_sql(now: dt.datetime = MONITORING_NOW) -> str:
 # Recent lists for the page
 
 
-def recent_transactions(transactions: DataFrame, now: dt.datetime = MONITORING_NOW,
+def recent_transactions(transactions: DataFrame, now: dt.datetime,
                         rows: int = RECENT_ROWS) -> DataFrame:
     """Newest rows, renamed and formatted for display; absent columns skipped."""
     cleaned = normalize_rows(latest_rows(transactions, rows), now)
@@ -413,7 +437,7 @@ def recent_transactions(transactions: DataFrame, now: dt.datetime = MONITORING_N
     return _display(cleaned, wanted, set(transactions.columns))
 
 
-def recent_alerts(alerts: DataFrame, now: dt.datetime = MONITORING_NOW,
+def recent_alerts(alerts: DataFrame, now: dt.datetime,
                   rows: int = RECENT_ROWS) -> DataFrame:
     """Newest alerts, renamed and formatted for display."""
     cleaned = normalize_rows(latest_rows(alerts, rows), now)
@@ -457,24 +481,28 @@ def run_latest_transactions(spark, root: str) -> DataFrame:
 
 
 def run_normalize_monitoring_rows(spark, root: str) -> DataFrame:
-    return normalize_monitoring_rows(T.read_scored(spark, root))
+    return normalize_monitoring_rows(T.read_scored(spark, root), STORED_TABLES_NOW)
+
+
+def run_normalize_alert_rows(spark, root: str) -> DataFrame:
+    return normalize_alert_rows(T.read_alerts(spark, root), STORED_TABLES_NOW)
 
 
 def run_count_series(spark, root: str) -> DataFrame:
-    return count_series(T.read_scored(spark, root))
+    return count_series(T.read_scored(spark, root), STORED_TABLES_NOW)
 
 
 def run_volume_series(spark, root: str) -> DataFrame:
-    return volume_series(T.read_scored(spark, root))
+    return volume_series(T.read_scored(spark, root), STORED_TABLES_NOW)
 
 
 def run_series_peak(spark, root: str) -> DataFrame:
-    return series_peak(count_series(T.read_scored(spark, root)))
+    return series_peak(count_series(T.read_scored(spark, root), STORED_TABLES_NOW))
 
 
 def run_recent_transactions(spark, root: str) -> DataFrame:
-    return recent_transactions(T.read_scored(spark, root))
+    return recent_transactions(T.read_scored(spark, root), STORED_TABLES_NOW)
 
 
 def run_recent_alerts(spark, root: str) -> DataFrame:
-    return recent_alerts(T.read_alerts(spark, root))
+    return recent_alerts(T.read_alerts(spark, root), STORED_TABLES_NOW)

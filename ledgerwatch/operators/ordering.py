@@ -13,8 +13,8 @@ Two building blocks:
     before it (optionally including itself), within low-cardinality groups.
     The sort key is cut into value ranges at approximate quantiles (or at
     equal widths for a key known to be uniform); totals per range are
-    accumulated over a table of at most ``max_ranges`` rows per group and
-    broadcast back, and rows are accumulated within their own range by a
+    accumulated over a table of one row per range and group and joined
+    back, and rows are accumulated within their own range by a
     window. Every window partition therefore holds about ``rows_per_range``
     rows, whatever the data size. Callers aggregate to (nearly) distinct
     sort keys first, so a hot key value cannot fill one range. The input is
@@ -34,10 +34,6 @@ from ledgerwatch.functions import timecols as TC
 from ledgerwatch.session import new_run_folder
 
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
-# The per-file start offsets are broadcast when there are at most this many
-# input files (one short row per file).
-MAX_BROADCAST_FILES = 200_000
 
 
 def with_file_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
@@ -57,9 +53,6 @@ def with_file_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     starts = per_file.select(
         "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")
     )
-    # The driver already listed the files: their number bounds this table.
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        starts = F.broadcast(starts)
     out = base.join(starts, "_file").withColumn(name, F.col("_start") + F.col("_pos"))
     return out.drop("_file", "_pos", "_start")
 
@@ -72,7 +65,6 @@ def running_totals(
     partition_by: list[str] = (),
     inclusive: bool = False,
     rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
     suffix: str = "_before",
     with_totals: bool = False,
     uniform_key: bool = False,
@@ -85,7 +77,7 @@ def running_totals(
     ``partition_by`` group, in ``order_by`` order; ``inclusive`` also counts
     the row itself. ``order_by[0]`` must be numeric or a timestamp, and
     ``partition_by`` must have few distinct values (for example a class
-    label), since a table of ranges per group is broadcast. ``with_totals``
+    label), since each group has its own ranges. ``with_totals``
     also adds ``<col>_total``, the group's total of each summed column.
     ``uniform_key`` says ``order_by[0]`` is spread evenly over [0, 1), so
     equal-width ranges are balanced and no quantile pass is needed.
@@ -96,7 +88,7 @@ def running_totals(
     keyed = df.withColumn("_key", _numeric(df, key))
     if materialize:
         keyed = _written(keyed)
-    n_ranges = _range_count(keyed, rows_per_range, max_ranges)
+    n_ranges = _range_count(keyed, rows_per_range)
     if n_ranges <= 1:
         keyed = keyed.withColumn("_range", F.lit(0.0))
     elif uniform_key:
@@ -122,8 +114,7 @@ def running_totals(
             for c in (sums if with_totals else [])
         ],
     )
-    # At most max_ranges rows per group: a bounded table.
-    joined = keyed.join(F.broadcast(offsets), [*partition_by, "_range"], "left")
+    joined = keyed.join(offsets, [*partition_by, "_range"], "left")
 
     end = 0 if inclusive else -1
     within = Window.partitionBy(*partition_by, "_range").orderBy(*order_by).rowsBetween(
@@ -157,9 +148,8 @@ def _numeric(df: DataFrame, name: str):
     return col.cast("double")
 
 
-def _range_count(df: DataFrame, rows_per_range: int, max_ranges: int) -> int:
-    n = df.count()
-    return max(1, min(max_ranges, math.ceil(n / max(1, rows_per_range))))
+def _range_count(df: DataFrame, rows_per_range: int) -> int:
+    return max(1, math.ceil(df.count() / max(1, rows_per_range)))
 
 
 def _assign_ranges(df: DataFrame, n_ranges: int) -> DataFrame:

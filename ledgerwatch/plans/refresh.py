@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import formats
 from ledgerwatch.operators import monitoring as M
-from ledgerwatch.session import shared_root
+from ledgerwatch.session import new_run_folder, shared_root
 from ledgerwatch.sources import tables as T
+from ledgerwatch.sources import topic
+from ledgerwatch.streaming import scoring
 
 
 def _panel(name: str, df: DataFrame, label: Column, value: Column, order: list[Column]) -> DataFrame:
@@ -71,7 +73,7 @@ def _totals(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datetime = M.MONITORING_NOW) -> DataFrame:
+def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datetime) -> DataFrame:
     totals = _saved(_totals(transactions, alerts))
     newest = _saved(M.latest_rows(transactions))
 
@@ -100,7 +102,7 @@ def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datet
                           [F.col("time_bucket")])
     peak = _stacked("series_peak", M.series_peak(counts), [("Peak", formats.count("peak"))])
     recent_t = M.recent_transactions(newest, now)
-    recent_a = M.recent_alerts(alerts, now)
+    recent_a = M.recent_alerts(M.latest_rows(alerts, M.ALERT_SLICE_ROWS), now)
     recent = [
         _panel(name, df.withColumn("_i", F.monotonically_increasing_id()), F.col(df.columns[0]),
                F.to_json(F.struct(*df.columns)), [F.col("_i")])
@@ -114,4 +116,32 @@ def monitoring_refresh(transactions: DataFrame, alerts: DataFrame, now: dt.datet
 
 def run_monitoring_refresh(spark, root: str) -> DataFrame:
     shared_root(spark)
-    return monitoring_refresh(T.read_scored(spark, root), T.read_alerts(spark, root))
+    return monitoring_refresh(T.read_scored(spark, root), T.read_alerts(spark, root), M.STORED_TABLES_NOW)
+
+
+def whole_table_figures(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The page's 16 whole-table figures as (panel, item, value): KPIs, status shares and risk bands."""
+
+    def rows(panel: str, one_row: DataFrame) -> DataFrame:
+        items = F.map_entries(F.create_map(*[x for c in one_row.columns for x in (F.lit(c), F.col(c).cast("double"))]))
+        return one_row.select(F.lit(panel).alias("panel"), F.inline(items).alias("item", "value"))
+
+    risk = M.risk_distribution(transactions).select(
+        F.lit("risk").alias("panel"), F.col("risk_level").alias("item"), F.col("count").cast("double").alias("value")
+    )
+    return rows("kpi", M.kpi_summary(transactions, alerts)).union(
+        rows("status", M.status_shares(transactions))
+    ).union(risk)
+
+
+def run_monitor_scored_events(spark, root: str) -> DataFrame:
+    """Score the stored topic as a stream, then refresh the page from the tables that the scorer wrote."""
+    run = new_run_folder(spark, "monitor_scored_events")
+    records = topic.stream_records(spark, root=root)
+    scoring.run_to_end(
+        scoring.start_scoring(records, scoring.fixed_rule_scorer, f"{run}/tables", f"{run}/checkpoint")
+    )
+    transactions = scoring.read_transactions(spark, f"{run}/tables")
+    alerts = scoring.read_alerts(spark, f"{run}/tables")
+    monitoring_refresh(transactions, alerts, M.STORED_TABLES_NOW).write.parquet(f"{run}/page")
+    return whole_table_figures(transactions, alerts)

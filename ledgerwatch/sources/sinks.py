@@ -21,6 +21,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target))
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Paths directly under ``folder``, asked of its Hadoop file system; none when it doesn't exist."""
+    if not exists(spark, folder):
+        return []
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    found = target.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(target)
+    return [str(status.getPath()) for status in found]
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

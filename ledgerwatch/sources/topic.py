@@ -9,6 +9,10 @@ tests use.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ SEND_RETRIES = 5
 LINGER_MS = 10
 MAX_RECORDS_PER_TRIGGER = 500
 
+_PUBLISHED = "published"  # names the subfolder of each call
+
 
 def publish(
     records: DataFrame,
@@ -31,9 +37,10 @@ def publish(
     """Publish (key, value) records, keyed by transaction id.
 
     Kafka: the producer retries each failed send ``retries`` times and
-    lingers 10 ms to batch sends. Folder: the write job is retried up to
-    ``retries`` times, each attempt replacing the partial output of the one
-    before.
+    lingers 10 ms to batch sends. Folder: each call adds a subfolder of its
+    own, and earlier ones are never touched. A failed write is tried again up
+    to ``retries`` times, replacing only what this call wrote. Read the folder
+    with ``read_records``.
     """
     out = records.select(
         F.col("key").cast("binary").alias("key"),
@@ -54,15 +61,21 @@ def publish(
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder")
     with_topic = out.withColumn("topic", F.lit(topic))
+    own = f"{folder.rstrip('/')}/{_PUBLISHED}={uuid.uuid4().hex}"
     for attempt in range(retries + 1):
         try:
-            with_topic.write.mode("errorifexists" if attempt == 0 else "overwrite").parquet(folder)
+            with_topic.write.mode("overwrite").parquet(own)
             return
-        except Exception:
+        except (Py4JJavaError, PySparkException):
             if attempt == retries:
                 raise
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All records published to a folder so far."""
+    return spark.read.parquet(folder).drop(_PUBLISHED)
+
+
 def stream_records(
     spark: SparkSession,
     topic: str = DEFAULT_TOPIC,

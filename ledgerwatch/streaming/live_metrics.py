@@ -16,6 +16,9 @@ a restart never duplicates output.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +123,7 @@ def event_time_window_counts(records: DataFrame, lateness: str = LATENESS, windo
     event time cannot be placed and are left out.
     """
     decoded = J.with_decoded_event(records).select(*J.event_fields())
-    events = decoded.where(J.complete_features()).select(
+    events = J.decoded_once(decoded).where(J.complete_features()).select(
         TC.parse_event_time(F.col("event_time")).alias("event_ts")
     ).where(F.col("event_ts").isNotNull())
     counted = events.withWatermark("event_ts", lateness).groupBy(F.window("event_ts", window)).agg(
@@ -199,25 +202,27 @@ class SeriesRefresher:
     written on every trigger, so trigger N always finds trigger N-1's.
     """
 
-    def __init__(self, folder: str, now=M.MONITORING_NOW):
+    def __init__(self, folder: str, clock: Callable[[], dt.datetime]):
         self.folder = folder.rstrip("/")
-        self.now = now
+        self.clock = clock
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, now = batch.sparkSession, self.clock()
         rows = batch.select(*schemas.TRANSACTIONS_COLUMNS)
         if batch_id > 0:
             rows = rows.unionByName(spark.read.parquet(f"{self.folder}/slice/batch_id={batch_id - 1}"))
         sinks.write_once(M.latest_rows(rows), f"{self.folder}/slice/batch_id={batch_id}")
         newest = spark.read.parquet(f"{self.folder}/slice/batch_id={batch_id}")
-        sinks.write_once(M.count_series(newest, self.now), f"{self.folder}/count/batch_id={batch_id}")
-        sinks.write_once(M.volume_series(newest, self.now), f"{self.folder}/volume/batch_id={batch_id}")
+        sinks.write_once(M.count_series(newest, now), f"{self.folder}/count/batch_id={batch_id}")
+        sinks.write_once(M.volume_series(newest, now), f"{self.folder}/volume/batch_id={batch_id}")
 
 
-def start_series(transactions: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
-                 trigger: str = "3 seconds"):
-    """Keep the count and volume series current as scored rows arrive."""
-    writer = transactions.writeStream.foreachBatch(SeriesRefresher(folder)).option("checkpointLocation", checkpoint)
+def start_series(transactions: DataFrame, folder: str, checkpoint: str, clock: Callable[[], dt.datetime],
+                 available_now: bool = True, trigger: str = "3 seconds"):
+    """Keep the count and volume series current as scored rows arrive; ``clock`` is read at each trigger."""
+    writer = transactions.writeStream.foreachBatch(SeriesRefresher(folder, clock)).option(
+        "checkpointLocation", checkpoint
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
@@ -226,6 +231,8 @@ def run_live_count_series_stream(spark, root: str) -> DataFrame:
     """The 30 s count series after streaming every stored scored row."""
     run = new_run_folder(spark, "live_series")
     run_to_end(start_series(T.stream_table(spark, root, schemas.SCORED_TRANSACTIONS), f"{run}/out",
-                            f"{run}/checkpoint"))
+                            f"{run}/checkpoint", lambda: M.STORED_TABLES_NOW))
     out = latest_snapshot(spark, f"{run}/out/count")
-    return out.orderBy("time_bucket") if out is not None else M.count_series(T.read_scored(spark, root).limit(0))
+    if out is None:
+        return M.count_series(T.read_scored(spark, root).limit(0), M.STORED_TABLES_NOW)
+    return out.orderBy("time_bucket")

@@ -69,7 +69,7 @@ def bundle_scorer(spark: SparkSession, bundle: str) -> tuple[Scorer, float]:
 def scored_events(records: DataFrame, scorer: Scorer, threshold: float = D.DEFAULT_THRESHOLD) -> DataFrame:
     """Decode, clean, score and decide; works on a stream or a static table."""
     decoded = J.with_decoded_event(records).select("partition", "offset", *J.event_fields())
-    complete = decoded.where(J.complete_features())
+    complete = J.decoded_once(decoded).where(J.complete_features())
     scored = scorer(complete)
     p = F.col("fraud_probability")
     score = D.risk_score(p)

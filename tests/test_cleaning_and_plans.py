@@ -65,9 +65,9 @@ def test_string_insert_times_are_parsed(spark):
     df = spark.createDataFrame([(1, "2026-03-02 10:00:00"), (2, "garbage"), (3, None)], "id long, detected_at string")
     df = df.withColumns({"risk_score": F.lit(1), "status": F.lit("approved"), "Amount": F.lit(1.0),
                          "fraud_probability": F.lit(0.1)})
-    got = {r["id"]: str(r["detected_at"]) for r in M.normalize_rows(df).collect()}
+    got = {r["id"]: str(r["detected_at"]) for r in M.normalize_rows(df, M.STORED_TABLES_NOW).collect()}
     assert got[1] == "2026-03-02 10:00:00"
-    assert got[2] == got[3] == str(M.MONITORING_NOW)
+    assert got[2] == got[3] == str(M.STORED_TABLES_NOW)
 
 
 def _plan(df):

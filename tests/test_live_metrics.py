@@ -90,13 +90,13 @@ def test_live_series_over_many_triggers_equal_batch(spark):
     path = f"{root}/scored_transactions.parquet"
     stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", "1").parquet(path)
     run = new_run_folder(spark, "series")
-    L.run_to_end(L.start_series(stream, f"{run}/out", f"{run}/ck"))
+    L.run_to_end(L.start_series(stream, f"{run}/out", f"{run}/ck", lambda: M.STORED_TABLES_NOW))
     count = L.latest_snapshot(spark, f"{run}/out/count")
     volume = L.latest_snapshot(spark, f"{run}/out/volume")
     whole = spark.read.parquet(f"{data_dir('sf0.1')}/scored_transactions.parquet")
-    assert sorted(map(tuple, count.collect())) == sorted(map(tuple, M.count_series(whole).collect()))
+    assert sorted(map(tuple, count.collect())) == sorted(map(tuple, M.count_series(whole, M.STORED_TABLES_NOW).collect()))
     got_v = sorted(map(tuple, volume.collect()))
-    want_v = sorted(map(tuple, M.volume_series(whole).collect()))
+    want_v = sorted(map(tuple, M.volume_series(whole, M.STORED_TABLES_NOW).collect()))
     assert [g[0] for g in got_v] == [w[0] for w in want_v]
     assert all(abs(g[1] - w[1]) < 1e-6 for g, w in zip(got_v, want_v))
     assert spark.read.parquet(f"{run}/out/slice").select("batch_id").distinct().count() == 5

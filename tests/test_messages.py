@@ -154,17 +154,49 @@ def test_clean_event_table(spark, scale):
     assert counts["merged"] == complete_records - len(kept)
 
 
-def test_quoted_non_finite_numbers_are_text(spark):
+def _decoded(spark, values):
     from ledgerwatch.functions import json_codec as J
 
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    return J.with_decoded_event(df).select("i", "_is_object", *J.event_fields()).orderBy("i").collect()
+
+
+def test_quoted_non_finite_numbers_are_text(spark):
     # Made-up records for the test: a quoted NaN is text, a bare NaN is a number.
-    values = [b'{"V1": "NaN", "V2": NaN, "V3": "Infinity", "V4": Infinity, "V5": -Infinity}']
-    df = spark.createDataFrame([(v,) for v in values], "value binary")
-    row = J.with_decoded_event(df, strict_text=True).select(*J.event_fields()).first()
+    (row,) = _decoded(spark, [b'{"V1": "NaN", "V2": NaN, "V3": "Infinity", "V4": Infinity, "V5": -Infinity}'])
     assert row["V1"] is None and row["V3"] is None
     assert math.isnan(row["V2"]) and row["V4"] == float("inf") and row["V5"] == float("-inf")
 
 
+def test_only_a_single_json_object_is_an_event(spark):
+    # Made-up malformed records for the test.
+    bad = [b'{"V1": 1.5} garbage', b'{"V1": 1.5}{"V1": 2.5}', b'{"V1": 1.5},{"V1": 2.5}', b"{'V1': 1.5}", b'[{"V1": 1.5}]',
+           b"null", b"", b"text", b'{"V1": 1.5', None]
+    for row in _decoded(spark, bad):
+        assert not row["_is_object"], bad[row["i"]]
+        assert all(v is None for v in row[2:]), bad[row["i"]]
+
+
+def test_values_of_another_json_type_are_null(spark):
+    # Made-up records for the test.
+    values = [b'{"merchant_id": 123, "V1": 1.5}', b'{"merchant_id": true}', b'{"merchant_id": {"a": 1}}',
+              b'{"merchant_id": [1]}', b'{"merchant_id": "123", "V1": "2.5"}', b'{"merchant_id": "true"}']
+    rows = _decoded(spark, values)
+    assert all(r["_is_object"] for r in rows)
+    assert [r["merchant_id"] for r in rows] == [None, None, None, None, "123", "true"]
+    assert rows[0]["V1"] == 1.5 and rows[4]["V1"] is None
+
+
+def test_each_record_is_parsed_once(spark):
+    from ledgerwatch.streaming import scoring
+
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/txn_messages.parquet")
+    for job in (scoring.score_table(records), MS.missing_feature_report(records)):
+        plan = job._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert filters and not any("from_json" in line for line in filters)
+
+
 def test_quarantine_holds_the_raw_rejected_records(spark):
     from ledgerwatch.session import new_run_folder
 

@@ -36,24 +36,24 @@ def test_latest_transactions(spark, duck, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_normalize_monitoring_rows(spark, duck, scale):
     df = M.run_normalize_monitoring_rows(spark, data_dir(scale))
-    assert_same(df, duck(scale), M.normalize_monitoring_rows_sql())
+    assert_same(df, duck(scale), M.normalize_monitoring_rows_sql(M.STORED_TABLES_NOW))
 
 
 @pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_count_series(spark, duck, scale):
     df = M.run_count_series(spark, data_dir(scale))
-    assert_same(df, duck(scale), M.count_series_sql(), ordered=True)
+    assert_same(df, duck(scale), M.count_series_sql(M.STORED_TABLES_NOW), ordered=True)
 
 
 @pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_volume_series(spark, duck, scale):
     df = M.run_volume_series(spark, data_dir(scale))
-    assert_same(df, duck(scale), M.volume_series_sql(), ordered=True)
+    assert_same(df, duck(scale), M.volume_series_sql(M.STORED_TABLES_NOW), ordered=True)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_series_peak(spark, duck, scale):
-    assert_same(M.run_series_peak(spark, data_dir(scale)), duck(scale), M.series_peak_sql())
+    assert_same(M.run_series_peak(spark, data_dir(scale)), duck(scale), M.series_peak_sql(M.STORED_TABLES_NOW))
 
 
 def test_empty_tables_give_zeros(spark):
@@ -65,6 +65,6 @@ def test_empty_tables_give_zeros(spark):
     assert tuple(row) == (0, 0, 0, 0, 0.0, 0.0)
     bands = M.risk_distribution(empty_t).collect()
     assert [r["count"] for r in bands] == [0] * 6
-    assert M.count_series(empty_t).count() == 0
-    assert M.volume_series(empty_t).count() == 0
-    assert M.series_peak(M.count_series(empty_t)).first()["peak"] == 0
+    assert M.count_series(empty_t, M.STORED_TABLES_NOW).count() == 0
+    assert M.volume_series(empty_t, M.STORED_TABLES_NOW).count() == 0
+    assert M.series_peak(M.count_series(empty_t, M.STORED_TABLES_NOW)).first()["peak"] == 0

@@ -48,16 +48,50 @@ def test_missing_csv_file_raises(spark, tmp_path):
         csv_files.read_card_csv(spark, str(tmp_path / "absent.csv")).collect()
 
 
-def test_publish_to_folder_and_read_back(spark):
+def test_each_publish_adds_to_the_topic_folder(spark):
     folder = new_run_folder(spark, "publish_test")
-    records = spark.createDataFrame([(0, "TXN_00000000", '{"a": 1}'), (1, "TXN_00000001", '{"a": 2}')],
-                                    "row_index long, key string, value string")
-    topic.publish(records, topic="t", folder=folder)
-    back = spark.read.parquet(folder)
-    assert {r["key"].decode() for r in back.collect()} == {"TXN_00000000", "TXN_00000001"}
+    schema = "row_index long, key string, value string"
+    for i in range(2):
+        records = spark.createDataFrame([(i, f"TXN_0000000{i}", f'{{"a": {i}}}')], schema)
+        topic.publish(records, topic="t", folder=folder)
+    back = topic.read_records(spark, folder)
+    assert sorted(r["key"].decode() for r in back.collect()) == ["TXN_00000000", "TXN_00000001"]
+    assert back.columns == ["key", "value", "row_index", "topic"]
     assert back.select("topic").distinct().first()[0] == "t"
-    with pytest.raises(Exception):
-        topic.publish(records, topic="t", folder=folder, retries=0)
+
+
+def test_retried_publish_adds_no_record_twice(spark, monkeypatch):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import DataFrameWriter
+
+    folder, write, calls = new_run_folder(spark, "publish_test"), DataFrameWriter.parquet, []
+
+    def fails_after_writing_once(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        calls.append(path)
+        if len(calls) == 1:
+            raise PySparkException("made up for the test: the first attempt fails late")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fails_after_writing_once)
+    topic.publish(spark.createDataFrame([("a", "1"), ("b", "2")], "key string, value string"), folder=folder)
+    assert len(calls) == 2
+    assert topic.read_records(spark, folder).count() == 2
+
+
+def test_failed_landing_keeps_the_earlier_copy(spark, tmp_path):
+    from ledgerwatch import schemas
+
+    names = [f.name for f in schemas.CARD_SCHEMA.fields]
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    row = ",".join(["1"] * len(names))
+    good.write_text("\n".join([",".join(names), row, row, row]))
+    # Made up for the test: a row whose first cell is no number.
+    bad.write_text("\n".join([",".join(names), row, "oops" + row[1:]]))
+    zone = new_run_folder(spark, "raw_zone")
+    landed = csv_files.land_card_dataset(spark, str(good), zone)
+    with pytest.raises(Exception, match="(?i)malformed|oops"):
+        csv_files.land_card_dataset(spark, str(bad), zone)
+    assert csv_files.read_landed(spark, landed).count() == 3
 
 
 def test_kafka_sink_needs_its_connector(spark):
