@@ -14,6 +14,7 @@ counts the ids before the document within its file.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from ledgerwatch.llm.tables import documents, tokenizer_path
 from ledgerwatch.session import new_run_folder
@@ -103,6 +105,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The library's own memory of words would only cost time here: no word comes twice.
+        model = json.loads(tokenizer_json)["model"]
+        self.tokenizer.model = BPE(
+            vocab=model["vocab"],
+            merges=[tuple(pair) for pair in model["merges"]],
+            cache_capacity=0,
+            end_of_word_suffix=model["end_of_word_suffix"],
+        )
         self.specials = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -114,6 +124,9 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.id_type).tobytes() for e in found]
 
+    def _ids(self, data: bytes) -> np.ndarray:
+        return np.frombuffer(data, self.id_type)
+
     def _learn(self, unknown: set[bytes]) -> None:
         """Ids of new words. Plain words are encoded many at a time and cut apart at the tokens that end a word."""
         ending: dict[bytes, bytes] = {}
@@ -121,12 +134,12 @@ class WordEncoder:
             if word[-1:] in (b".", b",") and word[:-1].decode().isalpha():
                 ending[word] = word[:-1]
         todo = ((unknown - ending.keys()) | set(ending.values()) | {b".", b","}) - self.words.keys()
-        plain = [w for w in todo if w.decode().isalpha()]
-        others = [w for w in todo if not w.decode().isalpha()]
-        for start in range(0, len(plain), 500):
-            block = plain[start : start + 500]
-            joined = self.tokenizer.encode(b" ".join(block).decode(), add_special_tokens=False)
-            ids = np.array(joined.ids, self.id_type)
+        plain, others = [], []
+        for word in todo:
+            (plain if word.decode().isalpha() else others).append(word)
+        blocks = [plain[start : start + 500] for start in range(0, len(plain), 500)]
+        joined = [b" ".join(block).decode() for block in blocks]
+        for block, ids in zip(blocks, map(self._ids, self._whole(joined)), strict=True):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(block):
                 data, at = ids.tobytes(), 0
@@ -159,7 +172,7 @@ class WordEncoder:
             self._whole([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
             for text, words in zip(texts, split, strict=True)
         ]
-        return [np.frombuffer(i, self.id_type) for i in ids]
+        return [self._ids(i) for i in ids]
 
 
 @lru_cache(maxsize=1)
