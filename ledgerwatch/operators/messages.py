@@ -73,7 +73,9 @@ def _outcomes(spark, folder: str) -> DataFrame:
 
 
 def read_outcomes(spark, folder: str) -> DataFrame:
-    return _outcomes(spark, folder).select("partition", "offset", "accepted", "reason")
+    # An empty topic leaves no file to take the schema from.
+    schema = "partition int, offset long, accepted boolean, reason string"
+    return spark.read.schema(schema).parquet(folder).select("partition", "offset", "accepted", "reason")
 
 
 def read_quarantine(spark, folder: str) -> DataFrame:

@@ -295,7 +295,9 @@ def train_fraud_model(
     usable = usable_rows(numbered)
     split = stratified_split(usable, seed)
     split.write.mode("errorifexists").partitionBy("split").parquet(f"{folder}/{SPLITS}")
-    stored = spark.read.parquet(f"{folder}/{SPLITS}")
+    stored = spark.read.schema(split.schema).parquet(f"{folder}/{SPLITS}")
+    if stored.isEmpty():
+        raise ValueError("the labelled dataset has no usable row to train on")
     train = stored.where(F.col("split") == "train")
     test = stored.where(F.col("split") == "test")
 
@@ -391,8 +393,10 @@ def _usable(spark, root: str, numbered: bool = True) -> DataFrame:
 def run_stratified_holdout_split(spark, root: str) -> DataFrame:
     """Write the train and test splits under the shared root; report their sizes."""
     folder = new_run_folder(spark, "holdout_split")
-    stratified_split(_usable(spark, root)).write.partitionBy("split").parquet(folder)
-    return split_sizes(spark.read.parquet(folder))
+    split = stratified_split(_usable(spark, root))
+    split.write.partitionBy("split").parquet(folder)
+    # A table without usable rows leaves no file to take the schema from.
+    return split_sizes(spark.read.schema(split.schema).parquet(folder))
 
 
 def run_positive_class_weight(spark, root: str) -> DataFrame:
