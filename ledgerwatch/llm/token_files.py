@@ -15,9 +15,11 @@ counts the ids before the document within its file.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 from tokenizers.models import BPE
 
 from ledgerwatch.llm.tables import documents, tokenizer_path
@@ -38,6 +40,9 @@ RANK_STEP = 512
 REMEMBERED_WORDS = 1_500_000
 ROWS_PER_BATCH = 256
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, codes binary"
+# Lower-case Latin letters, which the tokenizer's normalization leaves alone, then signs that start
+# a token of their own. An apostrophe does not: it can belong to a contraction.
+_LETTERS_AND_SIGNS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -113,6 +118,11 @@ class WordEncoder:
             cache_capacity=0,
             end_of_word_suffix=model["end_of_word_suffix"],
         )
+        # For words that need no normalization and are one piece: the same merges without those steps.
+        self.letters_only = Tokenizer(self.tokenizer.model)
+        self.letters_only.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.specials = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -120,26 +130,19 @@ class WordEncoder:
         self.id_type = np.dtype("<u2" if len(self.ends_word) <= 1 << 16 else "<u4")
         self.words: dict[bytes, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _whole(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.id_type).tobytes() for e in found]
 
     def _ids(self, data: bytes) -> np.ndarray:
         return np.frombuffer(data, self.id_type)
 
-    def _learn(self, unknown: set[bytes]) -> None:
-        """Ids of new words. Plain words are encoded many at a time and cut apart at the tokens that end a word."""
-        ending: dict[bytes, bytes] = {}
-        for word in unknown:
-            if word[-1:] in (b".", b",") and word[:-1].decode().isalpha():
-                ending[word] = word[:-1]
-        todo = ((unknown - ending.keys()) | set(ending.values()) | {b".", b","}) - self.words.keys()
-        plain, others = [], []
-        for word in todo:
-            (plain if word.decode().isalpha() else others).append(word)
-        blocks = [plain[start : start + 500] for start in range(0, len(plain), 500)]
+    def _learn_joined(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
+        """Encode words of letters many at a time, cut apart at the tokens that end a word; returns what is left."""
+        left: list[bytes] = []
+        blocks = [words[start : start + 500] for start in range(0, len(words), 500)]
         joined = [b" ".join(block).decode() for block in blocks]
-        for block, ids in zip(blocks, map(self._ids, self._whole(joined)), strict=True):
+        for block, ids in zip(blocks, map(self._ids, self._whole(joined, tokenizer)), strict=True):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(block):
                 data, at = ids.tobytes(), 0
@@ -147,9 +150,29 @@ class WordEncoder:
                     self.words[word] = data[at:end]
                     at = end
             else:
-                others += block
+                left += block
+        return left
+
+    def _learn(self, unknown: set[bytes]) -> None:
+        """Ids of new words. Signs at the end of a word are encoded apart from its letters."""
+        ending: dict[bytes, tuple[bytes, bytes]] = {}
+        latin, letters, others = set(), [], []
+        for word in unknown:
+            text = word.decode()
+            match = _LETTERS_AND_SIGNS.fullmatch(text)
+            if match is None:
+                (letters if text.isalpha() else others).append(word)
+            elif match[2]:
+                signs = match[2].encode()
+                ending[word] = word[: -len(signs)], signs
+            else:
+                latin.add(word)
+        latin.update(base for base, _ in ending.values())
+        others += {signs for _, signs in ending.values()} - self.words.keys()
+        others += self._learn_joined(list(filterfalse(self.words.__contains__, latin)), self.letters_only)
+        others += self._learn_joined(letters, self.tokenizer)
         self.words.update(zip(others, self._whole([w.decode() for w in others]), strict=True))
-        self.words.update({word: self.words[base] + self.words[word[-1:]] for word, base in ending.items()})
+        self.words.update({word: self.words[base] + self.words[signs] for word, (base, signs) in ending.items()})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the tokenizer gives them for the whole text.
@@ -162,17 +185,22 @@ class WordEncoder:
         for text in texts:
             data = text.encode().lower()
             split.append(None if any(s in data for s in self.specials) else data.split())
-        present = set().union(*filter(None, split))
-        unknown = present - self.words.keys()
-        if len(self.words) + len(unknown) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-            unknown = present
+        unknown: set[bytes] = set()
+        found: list[tuple[list[bytes | None], list[int]]] = []
+        for words in split:
+            ids = list(map(self.words.get, words or ()))
+            gaps = [i for i, known in enumerate(ids) if known is None] if None in ids else []
+            unknown.update(words[i] for i in gaps)
+            found.append((ids, gaps))
         self._learn(unknown)
-        ids = [
-            self._whole([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
-            for text, words in zip(texts, split, strict=True)
-        ]
-        return [self._ids(i) for i in ids]
+        out = []
+        for text, words, (ids, gaps) in zip(texts, split, found, strict=True):
+            for i in gaps:
+                ids[i] = self.words[words[i]]
+            out.append(self._ids(self._whole([text])[0] if words is None else b"".join(ids)))
+        return out
 
 
 @lru_cache(maxsize=1)
