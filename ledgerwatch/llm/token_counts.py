@@ -24,6 +24,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 # Different words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 600_000
+ROWS_PER_BATCH = 256
 
 
 class UnigramCounter:
@@ -85,13 +86,16 @@ class UnigramCounter:
 
     def count(self, texts: list[str]) -> list[tuple[int, int]]:
         """(words, tokens) of each text."""
-        split = [t.split() for t in texts]
-        unknown = set().union(*split) - self.words.keys()
-        if len(self.words) + len(unknown) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-            unknown = set().union(*split)
-        self.learn(unknown)
-        return [(len(words), sum(map(self.words.__getitem__, words))) for words in split]
+        split = [t.split() for t in texts]
+        known = [list(map(self.words.get, words)) for words in split]
+        gaps = [[i for i, count in enumerate(counts) if count is None] if None in counts else [] for counts in known]
+        self.learn({words[i] for words, missing in zip(split, gaps, strict=True) for i in missing})
+        for words, counts, missing in zip(split, known, gaps, strict=True):
+            for i in missing:
+                counts[i] = self.words[words[i]]
+        return [(len(counts), sum(counts)) for counts in known]
 
 
 @lru_cache(maxsize=1)
@@ -110,8 +114,8 @@ def count_tokens(docs: DataFrame, pieces_file: str | None = None) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = _counter(model)
         for batch in batches:
-            for start in range(0, len(batch), 2_000):
-                rows = batch.iloc[start : start + 2_000]
+            for start in range(0, len(batch), ROWS_PER_BATCH):
+                rows = batch.iloc[start : start + ROWS_PER_BATCH]
                 counts = counter.count([t or "" for t in rows["text"]])
                 yield pd.DataFrame(
                     {
