@@ -10,9 +10,10 @@ The job runs on any labelled table with the 30 features and ``Class``:
 3. Scaler: mean and population standard deviation of each feature on the
    training split (a deviation of 0 scales by 1), applied as plain column
    arithmetic in a saved ``SQLTransformer``.
-4. Classifier: MLlib gradient-boosted trees with positive rows weighted by
-   training negatives over training positives, each leaf holding at least
-   5% of the training weight.
+4. Classifier: any Spark ML classifier with a probability column; by default
+   gradient-boosted trees, each leaf holding at least 5% of the training
+   weight. Positive rows are weighted by training negatives over training
+   positives.
 5. Evaluation: exact ROC-AUC on the test split.
 6. Bundle: scaler and classifier saved as two pipeline models, with an
    optional threshold sidecar; the input's row and class profile, the
@@ -25,7 +26,7 @@ cuts the lineage the boosting iterations would otherwise recompute.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import Classifier, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -204,14 +205,10 @@ def standardize(rows: DataFrame, scaler: PipelineModel) -> DataFrame:
 # Classifier
 
 
-def classifier_pipeline(
+def boosted_trees(
     trees: int = TREES, depth: int = DEPTH, learning_rate: float = LEARNING_RATE, seed: int = SEED
-) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[f"z_{n}" for n in schemas.FEATURES], outputCol="features")
-    gbt = GBTClassifier(
-        labelCol="Class",
-        featuresCol="features",
-        weightCol="_weight",
+) -> GBTClassifier:
+    return GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
         stepSize=learning_rate,
@@ -219,7 +216,23 @@ def classifier_pipeline(
         minWeightFractionPerNode=MIN_LEAF_WEIGHT_FRACTION,
         seed=seed,
     )
-    return Pipeline(stages=[assembler, gbt])
+
+
+def classifier_pipeline(classifier: Classifier) -> Pipeline:
+    """The 30 standardized features into ``classifier``, which is set to read this job's columns."""
+    assembler = VectorAssembler(inputCols=[f"z_{n}" for n in schemas.FEATURES], outputCol="features")
+    columns = {"labelCol": "Class", "featuresCol": "features", "weightCol": "_weight"}
+    known = {classifier.getParam(param): name for param, name in columns.items() if classifier.hasParam(param)}
+    return Pipeline(stages=[assembler, classifier.copy(known)])
+
+
+def fit_model(rows: DataFrame, classifier: Classifier, weight: float | None) -> tuple[PipelineModel, PipelineModel]:
+    """Fit the scaler and the classifier on ``rows``, positives weighted by ``weight``."""
+    scaler = fit_scaler(rows)
+    weighted = standardize(rows, scaler).withColumn(
+        "_weight", F.when(F.col("Class") == 1, F.lit(float(weight or 1.0))).otherwise(F.lit(1.0))
+    )
+    return scaler, classifier_pipeline(classifier).fit(weighted)
 
 
 def fraud_probability(scored: DataFrame) -> DataFrame:
@@ -286,10 +299,14 @@ def train_fraud_model(
     spark: SparkSession,
     card_rows: DataFrame,
     folder: str,
-    trees: int = TREES,
+    classifier: Classifier | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Split, scale, weight, fit, evaluate and save under ``folder``; returns one summary row."""
+    """Split, scale, weight, fit, evaluate and save under ``folder``; returns one summary row.
+
+    ``classifier`` is any Spark ML classifier with a probability column,
+    boosted trees by default.
+    """
     numbered = card_row_numbers(card_rows)
     card_dataset_profile(card_rows).write.mode("errorifexists").json(f"{folder}/{PROFILE}")
     usable = usable_rows(numbered)
@@ -310,14 +327,10 @@ def train_fraud_model(
     negatives = counts["train_rows"] - counts["train_positives"]
     weight = negatives / counts["train_positives"] if counts["train_positives"] else None
 
-    scaler = fit_scaler(train)
-    weighted = standardize(train, scaler).withColumn(
-        "_weight", F.when(F.col("Class") == 1, F.lit(float(weight or 1.0))).otherwise(F.lit(1.0))
-    )
-    classifier = classifier_pipeline(trees=trees, seed=seed).fit(weighted)
-    save_bundle(spark, folder, scaler, classifier)
+    scaler, model = fit_model(train, classifier or boosted_trees(seed=seed), weight)
+    save_bundle(spark, folder, scaler, model)
 
-    scored = predict(test, scaler, classifier)
+    scored = predict(test, scaler, model)
     auc = E.roc_auc(E.labelled_probabilities(scored)).first()["roc_auc"]
     summary = spark.createDataFrame(
         [(counts["train_rows"], counts["test_rows"], counts["train_positives"], counts["test_positives"],
@@ -447,9 +460,8 @@ def run_model_bundle_roundtrip(spark, root: str) -> DataFrame:
     r_scaler, r_classifier, r_threshold = load_bundle(spark, copy)
     if r_threshold != threshold:
         raise AssertionError("threshold changed across save and load")
-    rows = _usable(spark, root)
-    before = predict(rows, scaler, classifier).select("row_index", "Class", "fraud_probability")
-    after = predict(rows, r_scaler, r_classifier).select(
-        "row_index", F.col("fraud_probability").alias("reloaded_probability")
+    before = predict(_usable(spark, root), scaler, classifier).withColumnRenamed("fraud_probability", "_before")
+    return predict(before, r_scaler, r_classifier).select(
+        "row_index", "Class", F.col("_before").alias("fraud_probability"),
+        F.col("fraud_probability").alias("reloaded_probability"),
     )
-    return before.join(after, "row_index")

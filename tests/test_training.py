@@ -91,7 +91,7 @@ def test_bundle_round_trip_and_missing_parts(spark):
     usable = _usable(spark, "sf0.01")
     scaler = TR.fit_scaler(usable)
     weighted = TR.standardize(usable, scaler).withColumn("_weight", F.lit(1.0))
-    classifier = TR.classifier_pipeline(trees=3).fit(weighted)
+    classifier = TR.classifier_pipeline(TR.boosted_trees(trees=3)).fit(weighted)
     folder = new_run_folder(spark, "bundle_test")
     TR.save_bundle(spark, folder, scaler, classifier, threshold=0.65)
     s2, c2, threshold = TR.load_bundle(spark, folder)
@@ -112,7 +112,7 @@ def test_bundle_round_trip_and_missing_parts(spark):
 def test_class_is_never_a_feature(spark):
     usable = _usable(spark, "sf0.01")
     scaler = TR.fit_scaler(usable)
-    classifier = TR.classifier_pipeline(trees=2).fit(
+    classifier = TR.classifier_pipeline(TR.boosted_trees(trees=2)).fit(
         TR.standardize(usable, scaler).withColumn("_weight", F.lit(1.0)))
     assembler = classifier.stages[0]
     assert "Class" not in assembler.getInputCols() and "z_Class" not in assembler.getInputCols()
@@ -125,7 +125,7 @@ def test_class_is_never_a_feature(spark):
 def test_evaluation_can_run_twice_on_one_bundle(spark):
     root = data_dir("sf0.001")
     folder = new_run_folder(spark, "eval_twice")
-    TR.train_fraud_model(spark, spark.read.parquet(f"{root}/card_rows.parquet"), folder, trees=3).collect()
+    TR.train_fraud_model(spark, spark.read.parquet(f"{root}/card_rows.parquet"), folder, TR.boosted_trees(trees=3)).collect()
     first = TR.evaluate_fraud_model(spark, folder).collect()
     second = TR.evaluate_fraud_model(spark, folder).collect()
     assert first == second and [r["cut"] for r in first] == [0.5, 0.7]
