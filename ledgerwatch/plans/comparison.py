@@ -8,6 +8,7 @@ saved as a bundle, and measured on the test split with the reloaded bundle.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import Classifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def _weight(sizes: tuple[int, int]) -> float:
     return (rows - positives) / positives
 
 
+def _fitted(rows: DataFrame, classifier: Classifier, weight: float, folder: str) -> tuple[PipelineModel, PipelineModel]:
+    """Scaler and model fitted on ``rows``, saved as a bundle and reloaded from it."""
+    TR.save_bundle(rows.sparkSession, folder, *TR.fit_model(rows, classifier, weight))
+    return TR.load_bundle(rows.sparkSession, folder)[:2]
+
+
 def _auc(rows: DataFrame, scaler, model) -> float | None:
     return E.roc_auc(E.labelled_probabilities(TR.predict(rows, scaler, model))).first()["roc_auc"]
 
@@ -71,14 +78,11 @@ def compare_fraud_classifiers(
         return spark.createDataFrame([], _SCHEMA)
 
     areas = {
-        name: _auc(validation, *TR.fit_model(fit, classifier, _weight(fit_sizes)))
-        for name, classifier in sorted(candidates.items())
+        name: _auc(validation, *_fitted(fit, classifier, _weight(fit_sizes), f"{folder}/candidates/{number}"))
+        for number, (name, classifier) in enumerate(sorted(candidates.items()))
     }
     best = max(areas, key=lambda name: -1.0 if areas[name] is None else areas[name])
-    scaler, model = TR.fit_model(train, candidates[best], _weight(_sizes(train)))
-    TR.save_bundle(spark, f"{folder}/{BUNDLE}", scaler, model)
-    scaler, model, _ = TR.load_bundle(spark, f"{folder}/{BUNDLE}")
-    test_auc = _auc(test, scaler, model)
+    test_auc = _auc(test, *_fitted(train, candidates[best], _weight(_sizes(train)), f"{folder}/{BUNDLE}"))
 
     sizes = (*fit_sizes, *_sizes(validation), *_sizes(test))
     rows = [(name, *sizes, area, test_auc if name == best else None, name == best) for name, area in areas.items()]

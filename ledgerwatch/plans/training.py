@@ -329,6 +329,8 @@ def train_fraud_model(
 
     scaler, model = fit_model(train, classifier or boosted_trees(seed=seed), weight)
     save_bundle(spark, folder, scaler, model)
+    # Some fitted models hold on to their training data and session, which tasks can't take along; stored ones don't.
+    scaler, model, _ = load_bundle(spark, folder)
 
     scored = predict(test, scaler, model)
     auc = E.roc_auc(E.labelled_probabilities(scored)).first()["roc_auc"]
