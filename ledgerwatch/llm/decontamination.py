@@ -21,7 +21,7 @@ MASKS = ("110110101", "101101011")
 MIN_OVERLAP_WORDS = 10
 # A mismatch costs as much as this many matches earn: stretches hold at least 80% equal words.
 MISMATCH_COST = 4
-# Benchmark seeds up to this many (about 100 MB) go to every executor; beyond, the join shuffles.
+# Benchmark seeds up to this many (three numbers each, about 100 MB) go to every executor; beyond, the join shuffles.
 BROADCAST_SEEDS = 2_000_000
 
 
@@ -41,13 +41,12 @@ def _seeds(hashes: Column, masks: tuple[str, ...]) -> Column:
     return F.when(last >= 0, F.concat(*map(seeds, masks)))
 
 
-def _with_seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """One row (key, words, at, seed) per window and mask."""
-    split = texts.select(key, _words(F.col("text")).alias("words"))
-    hashed = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    seeds = hashed.select(key, "words", F.posexplode(_seeds(F.col("hashes"), masks)).alias("number", "seed"))
-    windows = F.size("words") - len(masks[0]) + 1
-    return seeds.select(key, "words", (F.col("number") % windows).alias("at"), "seed")
+def _seed_rows(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
+    """One row (key, at, seed) per window and mask."""
+    hashed = texts.select(key, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    windows = F.size("hashes") - len(masks[0]) + 1
+    seeds = hashed.select(key, windows.alias("windows"), F.posexplode(_seeds(F.col("hashes"), masks)).alias("number", "seed"))
+    return seeds.select(key, (F.col("number") % F.col("windows")).alias("at"), "seed")
 
 
 def _best_stretch(words: Column, item: Column, shift: Column) -> Column:
@@ -96,22 +95,28 @@ def find_overlaps(
     shorter. Null and empty texts, and those shorter than a window, share
     nothing.
     """
-    items = written(
-        _with_seeds(benchmark.select("item_id", "text"), "item_id", masks).select(
-            "item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed"
-        ),
-        "benchmark_seeds",
+    items = benchmark.select("item_id", "text")
+    seeds = written(_seed_rows(items, "item_id", masks).withColumnRenamed("at", "item_at"), "benchmark_seeds")
+    few = seeds.count() <= broadcast_seeds
+    # Many windows of a passage hit at the same shift; each shift is aligned once. Texts join only then.
+    hits = (
+        _seed_rows(docs, "doc_id", masks)
+        .join(F.broadcast(seeds) if few else seeds, "seed")
+        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .distinct()
     )
-    few = items.count() <= broadcast_seeds
-    hits = _with_seeds(docs.select("doc_id", "text"), "doc_id", masks).join(
-        F.broadcast(items) if few else items, "seed"
-    )
-    aligned = hits.select(
-        "doc_id",
-        "item_id",
-        (F.col("at") - F.col("item_at")).alias("shift"),
-        F.size("item_words").alias("item_length"),
-        _best_stretch(F.col("words"), F.col("item_words"), F.col("at") - F.col("item_at")).alias("best"),
+    aligned = (
+        docs.select("doc_id", "text")
+        .join(hits, "doc_id")
+        .withColumn("words", _words(F.col("text")))
+        .join(items.select("item_id", _words(F.col("text")).alias("item_words")), "item_id")
+        .select(
+            "doc_id",
+            "item_id",
+            "shift",
+            F.size("item_words").alias("item_length"),
+            _best_stretch(F.col("words"), F.col("item_words"), F.col("shift")).alias("best"),
+        )
     )
     best = aligned.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("best", "shift")).alias("top"), F.first("item_length").alias("item_length")
