@@ -13,6 +13,7 @@ subsequence, so that a word costs a few table lookups.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -42,6 +43,7 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 TEXTS_PER_CLASS = 2_500
 REMEMBERED_WORDS = 600_000
 BLAME = 5.0
+SPOILT = 6  # examples with an inserted letter per toxic word
 
 _WORD = re.compile(r"\w+(?:[-.*'’]\w+)*")
 _INSERTED = re.compile(r"[\W\d_]+")
@@ -68,12 +70,6 @@ def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
     return places, (weights / max(np.sqrt((weights**2).sum()), 1e-12)).astype(np.float32)
 
 
-def _codes(words: list[str]) -> np.ndarray:
-    """Letters of equally long words as small numbers; rare letters share some."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
-    return (letters % LETTERS).astype(np.int64)
-
-
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Subsequences of equally long words as (words, subsequences) numbers, and the weight of each place.
 
@@ -145,19 +141,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip((top - self.cut) * self.scale, -30, 30)))
 
 
-def _separator(x: np.ndarray, y: np.ndarray, cost: float = 1.0, passes: int = 60) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss, classes weighted equally, by gradient descent."""
-    share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    rate = 0.5 / (1e-3 + 2 * cost * (share[:, None] * x**2).sum())
-    for _ in range(passes * 10):
-        ahead = w + 0.9 * speed
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        speed = 0.9 * speed - rate * (1e-3 * ahead - 2 * cost * x.T @ (share * y * slack))
-        w = w + speed
-    return w
-
-
 def _one_of_each(texts: dict[str, int]) -> tuple[list[set[str]], list[set[str]]]:
     """Word sets of toxic and of clean texts, one of each group of near copies.
 
@@ -176,21 +159,22 @@ def _one_of_each(texts: dict[str, int]) -> tuple[list[set[str]], list[set[str]]]
 def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds: int = 3) -> ToxicityModel | None:
     """Fit the machine to labelled texts; None unless both classes occur.
 
-    Labels hold for texts, not words. At first, words that occur in several
-    toxic texts and hardly ever in clean ones count as toxic. Later rounds
-    keep those that the machine confirms, and add the most toxic word of each
-    toxic text that has none of them. Words of clean texts are clean
-    throughout; those the machine finds worst are always among the examples.
+    Labels hold for texts, not words. At first, words count as toxic whose
+    beginning stands in more toxic texts than chance allows. Later rounds keep those that the
+    machine confirms, and add the most toxic word, unknown to clean texts, of each
+    toxic text that has none of them. Toxic words also serve as examples with a letter put inside.
+    Words of clean texts are clean throughout; those the machine finds worst
+    are always among the examples.
     """
     bad, good = _one_of_each(dict(zip(texts, map(int, toxic), strict=True)))
     if not bad or not good:
         return None
     in_bad = Counter(w for ws in bad for w in ws if len(w) > 2)
     in_good = Counter(w for ws in good for w in ws if len(w) > 2)
-    ratio = {w: (n / len(bad)) / ((in_good[w] + 0.1) / len(good)) for w, n in in_bad.items()}
-    often = max(2, len(bad) // 200)
-    positive = {w for w, n in in_bad.items() if n >= often and ratio[w] >= 20}
-    positive |= {max(ws, key=lambda w: (in_bad[w] if ratio.get(w, 0) >= 20 else 0, w)) for ws in bad if not ws & positive}
+    stems = _toxic_stems(bad, good)
+    positive = {w for w, n in in_bad.items() if n > in_good[w] and not stems.isdisjoint(_beginnings(w))}
+    if not positive:
+        positive = {max(ws, key=lambda w: (in_bad[w] / (in_good[w] + 0.1), w)) for ws in bad}
     clean = sorted(in_good)
     common = sorted(clean, key=lambda w: (-in_good[w], w))
     rng = np.random.default_rng(5)
@@ -199,7 +183,9 @@ def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
         words = sorted((w for w in positive if len(w) > 2), key=lambda w: (-in_bad[w], w))[:EXAMPLES]
         marks = words[: landmarks // 2]
         marks += [w for w in common[:landmarks] if w not in positive][: landmarks - len(marks)]
-        count = [min(in_bad[w], 50) for w in words]
+        spoilt = [v for w in words[: EXAMPLES // SPOILT] for v in _with_letter_inside(w, rng) if v not in in_good]
+        count = [min(in_bad[w], 50) for w in words] + [1] * len(spoilt)
+        words += spoilt
         others = hardest + [clean[i] for i in rng.permutation(len(clean))[:EXAMPLES]]
         values, vectors = np.linalg.eigh(kernel(marks, marks).astype(float))
         whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
@@ -213,13 +199,44 @@ def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
         model = ToxicityModel(table.astype(np.float32), -float(w[-1]), SCALE)
         margins = model.word_margins(clean)
         hardest = [clean[i] for i in np.argsort(-margins, kind="stable")[: EXAMPLES // 2]]
-        confirmed = {v for v, m in zip(words, model.word_margins(words), strict=True) if m > model.cut}
-        positive = confirmed | {_worst_word(model, ws) for ws in bad if not ws & confirmed}
+        confirmed = positive & {v for v, m in zip(words, model.word_margins(words), strict=True) if m > model.cut}
+        positive = confirmed | {_worst_word(model, new) for ws in bad if not ws & confirmed and (new := ws - in_good.keys())}
     tops = [np.array([model.word_margins(list(ws)).max() for ws in group]) for group in (bad, good)]
     model.cut = _best_cut(*tops)
     return model
 
 
+def _beginnings(word: str) -> set[str]:
+    """The word's first letters, from SUBSEQUENCE up to twice as many, and the word itself."""
+    return {word[:n] for n in range(SUBSEQUENCE, 2 * SUBSEQUENCE + 1)} | {word}
+
+
+def _toxic_stems(bad: list[set[str]], good: list[set[str]]) -> set[str]:
+    """Beginnings of words that stand in far more toxic texts than clean ones, beyond chance.
+
+    An insult comes with many endings, each of them rare. Among very many
+    beginnings some stand in several toxic texts by chance alone, so the
+    evidence asked for grows with their number.
+    """
+    in_bad = Counter(b for ws in bad for b in set().union(*map(_beginnings, ws)) if len(b) > 2)
+    enough = math.log(len(in_bad) + 1) + 2
+    seen = {b for b, n in in_bad.items() if n > 2}
+    in_good = Counter(b for ws in good for b in seen & set().union(*map(_beginnings, ws)))
+    stems = set()
+    for b in seen:
+        n, expected = in_bad[b], len(bad) * (in_good[b] + 0.5) / (len(good) + 1)
+        # Minus the log of the chance of so many, by Poisson's law.
+        if n >= 10 * expected and n * math.log(n / expected) - (n - expected) >= enough:
+            stems.add(b)
+    return stems
+
+
+def _with_letter_inside(word: str, rng: np.random.Generator) -> list[str]:
+    """Copies of ``word`` with one more letter at a random inner place."""
+    places = rng.integers(1, len(word), SPOILT)
+    return [word[:at] + chr(ord("a") + letter) + word[at:] for at, letter in zip(places, rng.integers(0, 26, SPOILT))]
+
+
 def _worst_word(model: ToxicityModel, words: set[str]) -> str:
     ordered = sorted(words)
     return ordered[int(model.word_margins(ordered).argmax())]

@@ -140,3 +140,16 @@ def test_neighbours_reach_the_recall_asked_for(spark):
         hits += want.isin(mine["vec_id"]).sum()
     assert hits >= 0.9 * 150 and set(got["query_id"]) == set(range(0, 1500, 50))
     assert neighbours.nearest_neighbours(table.limit(0), asked).count() == 0
+
+
+def test_toxic_stems_are_told_from_chance_words():
+    rng = random.Random(4)
+
+    def filler():
+        return {"".join(rng.choices("aeinrst", k=7)) for _ in range(60)}
+
+    # "grumf" is an insult made up for the test; every text gives it another ending.
+    bad = [filler() | {"grumf" + "".join(rng.choices("aeiou", k=3))} for _ in range(40)]
+    good = [filler() for _ in range(200)]
+    stems = toxicity._toxic_stems(bad, good)
+    assert "grumf" in stems and all(s.startswith("grum") for s in stems)
