@@ -49,31 +49,46 @@ def _seed_rows(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     return seeds.select(key, (F.col("number") % F.col("windows")).alias("at"), "seed")
 
 
-def _best_stretch(words: Column, item: Column, shift: Column) -> Column:
-    """The stretch of ``item`` that agrees best with ``words`` moved by ``shift``.
-
-    One pass keeps the running stretch, which restarts when its score falls
-    below zero, and the best one so far, as (score, equal, length, start).
+def _longest_stretch(words: Column, item: Column, shift: Column) -> Column:
+    """The longest stretch of ``item`` that agrees with ``words`` moved by ``shift``, as (length, equal, start).
+
+    It starts and ends on equal words, and its matches make up for its
+    mismatches. With ``n`` equal words before one at ``at``, a stretch does so
+    when the balance (1 + cost) * n - cost * at of its first word exceeds that
+    of its last one by at most 1. In order of balance, each last word thus
+    needs only the earliest first word so far.
     """
 
-    def step(state: Column, k: Column) -> Column:
+    def same(k: Column) -> Column:
         at = k + shift
-        same = (at >= 0) & (at < F.size(words)) & F.coalesce(
-            F.get(words, F.greatest(at, F.lit(0))) == F.get(item, k), F.lit(False)
+        return (at >= 0) & (at < F.size(words)) & (F.get(words, F.greatest(at, F.lit(0))) == F.get(item, k))
+
+    def edges(at: Column, n: Column) -> Column:
+        """An equal word as the first and as the last one of a stretch."""
+        balance = (1 + MISMATCH_COST) * n - MISMATCH_COST * at
+        return F.array(*[
+            F.struct((balance + int(last)).alias("balance"), F.lit(last).alias("last"), at.alias("at"), n.alias("n"))
+            for last in (False, True)
+        ])
+
+    def step(state: Column, edge: Column) -> Column:
+        first = F.least(state["first"], F.struct(edge["at"].alias("at"), edge["n"].alias("n")))
+        stretch = F.struct(
+            (edge["at"] - state["first"]["at"] + 1).alias("length"),
+            (edge["n"] - state["first"]["n"] + 1).alias("equal"),
+            state["first"]["at"].alias("start"),
         )
-        restart = state["run"]["score"] <= 0
-        run = F.struct(
-            (F.when(restart, 0).otherwise(state["run"]["score"]) + F.when(same, 1).otherwise(-MISMATCH_COST)).alias("score"),
-            (F.when(restart, 0).otherwise(state["run"]["equal"]) + same.cast("int")).alias("equal"),
-            (F.when(restart, 0).otherwise(state["run"]["length"]) + 1).alias("length"),
-            F.when(restart, k).otherwise(state["run"]["start"]).alias("start"),
+        return F.struct(
+            F.when(edge["last"], state["first"]).otherwise(first).alias("first"),
+            F.when(edge["last"], F.greatest(state["best"], stretch)).otherwise(state["best"]).alias("best"),
         )
-        return F.struct(run.alias("run"), F.greatest(state["best"], run).alias("best"))
 
-    nothing = F.struct(*[F.lit(0).alias(n) for n in ("score", "equal", "length", "start")])
+    equal = F.filter(F.sequence(F.lit(0), F.size(item) - 1), same)
+    none_yet = F.struct(F.size(item).alias("at"), F.lit(0).alias("n"))
+    nothing = F.struct(*[F.lit(0).alias(n) for n in ("length", "equal", "start")])
     return F.aggregate(
-        F.sequence(F.lit(0), F.size(item) - 1),
-        F.struct(nothing.alias("run"), nothing.alias("best")),
+        F.sort_array(F.flatten(F.transform(equal, edges))),
+        F.struct(none_yet.alias("first"), nothing.alias("best")),
         step,
         lambda s: s["best"],
     )
@@ -115,7 +130,7 @@ def find_overlaps(
             "item_id",
             "shift",
             F.size("item_words").alias("item_length"),
-            _best_stretch(F.col("words"), F.col("item_words"), F.col("shift")).alias("best"),
+            _longest_stretch(F.col("words"), F.col("item_words"), F.col("shift")).alias("best"),
         )
     )
     best = aligned.groupBy("doc_id", "item_id").agg(
