@@ -47,11 +47,26 @@ SPOILT = 6  # examples with an inserted letter per toxic word
 
 _WORD = re.compile(r"\w+(?:[-.*'’]\w+)*")
 _INSERTED = re.compile(r"[\W\d_]+")
+# Runs of pieces of one letter, and of one or two, with anything but letters between them.
+_SPACED = [re.compile(rf"(?<![^\W\d_]){p}(?:[\W\d_]++{p})+") for p in (r"[^\W\d_](?![^\W\d_])", r"[^\W\d_]{1,2}+(?![^\W\d_])")]
 
 
 def words_of(text: str | None) -> set[str]:
     """Different lower-case words of a text, inner signs and digits removed; long ones in pieces."""
-    raw = set(_WORD.findall((text or "").lower()))
+    return _letters_only(set(_WORD.findall((text or "").lower())))
+
+
+def joined_words_of(text: str | None) -> set[str]:
+    """Words that a text may hide by other signs inside or by spacing them out.
+
+    These are whatever stands between two spaces, and runs of very short
+    pieces, each joined to one word.
+    """
+    lower = (text or "").lower()
+    return _letters_only({t for t in set(lower.split()) if not t.isalpha()}.union(*(p.findall(lower) for p in _SPACED)))
+
+
+def _letters_only(raw: set[str]) -> set[str]:
     out = set()
     for word in raw:
         word = word if word.isalpha() else _INSERTED.sub("", word)
@@ -131,7 +146,7 @@ class ToxicityModel:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Score of each text between 0 and 1, 0.5 at the cut between the classes."""
-        split = [words_of(t) for t in texts]
+        split = [words_of(t) | joined_words_of(t) for t in texts]
         unknown = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(unknown) > REMEMBERED_WORDS:
             self.known.clear()
@@ -141,19 +156,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip((top - self.cut) * self.scale, -30, 30)))
 
 
-def _one_of_each(texts: dict[str, int]) -> tuple[list[set[str]], list[set[str]]]:
-    """Word sets of toxic and of clean texts, one of each group of near copies.
+def _one_of_each(texts: dict[str, int]) -> tuple[list[str], list[str]]:
+    """Toxic and clean texts, one of each group of near copies.
 
     Texts whose two smallest hashes of longer words are equal share most of
     their words. Without this, chance words of an often copied toxic text
     would look toxic.
     """
-    kept: dict[tuple[int, tuple[int, ...]], set[str]] = {}
+    kept: dict[tuple[int, tuple[int, ...]], str] = {}
     for text, label in texts.items():
         if words := words_of(text):
             smallest = tuple(nsmallest(2, (crc32(w.encode()) for w in words if len(w) >= 6)))
-            kept.setdefault((label, smallest), words)
-    return [w for (label, _), w in kept.items() if label], [w for (label, _), w in kept.items() if not label]
+            kept.setdefault((label, smallest), text)
+    return [t for (label, _), t in kept.items() if label], [t for (label, _), t in kept.items() if not label]
 
 
 def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds: int = 3) -> ToxicityModel | None:
@@ -166,7 +181,8 @@ def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
     Words of clean texts are clean throughout; those the machine finds worst
     are always among the examples.
     """
-    bad, good = _one_of_each(dict(zip(texts, map(int, toxic), strict=True)))
+    chosen = _one_of_each(dict(zip(texts, map(int, toxic), strict=True)))
+    bad, good = ([words_of(t) for t in group] for group in chosen)
     if not bad or not good:
         return None
     in_bad = Counter(w for ws in bad for w in ws if len(w) > 2)
@@ -201,7 +217,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
         hardest = [clean[i] for i in np.argsort(-margins, kind="stable")[: EXAMPLES // 2]]
         confirmed = positive & {v for v, m in zip(words, model.word_margins(words), strict=True) if m > model.cut}
         positive = confirmed | {_worst_word(model, new) for ws in bad if not ws & confirmed and (new := ws - in_good.keys())}
-    tops = [np.array([model.word_margins(list(ws)).max() for ws in group]) for group in (bad, good)]
+    tops = [np.array([model.word_margins(list(words_of(t) | joined_words_of(t))).max() for t in group]) for group in chosen]
     model.cut = _best_cut(*tops)
     return model
 

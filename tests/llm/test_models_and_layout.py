@@ -58,6 +58,10 @@ def test_toxic_texts_held_out(spark):
     assert right.mean() > 0.97
     clean, spaced = model.scores(["kato miru", "kato g.r.o.b.i.a.n miru"])
     assert clean < 0.5 <= spaced
+    # Made up for the test: insults spaced out or broken by signs, and clean texts with initials and abbreviations.
+    broken = ["kato g r o b i a n miru", "kato gr ob ia n miru", "kato gr@o!bian miru", "kato g/r/o/b/i/a/n miru", "kato,grobian"]
+    short = ["kato J. R. R. miru", "kato u.s.a. ka/to e. g. miru", "to ka mi ru a b", "kato@miru.to"]
+    assert (model.scores(broken) >= 0.5).all() and (model.scores(short) < 0.5).all()
     # A letter put in between leaves the word closer to the insult than ordinary words are.
     margins = model.word_margins(["grobixan", "katomiru"])
     assert margins[0] > margins[1] + 0.2
