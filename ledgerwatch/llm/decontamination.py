@@ -146,10 +146,10 @@ def find_overlaps(
     )
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that share no passage with a benchmark item."""
-    found = find_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that share no passage with a benchmark item; ``key`` tells the rows apart."""
+    found = find_overlaps(docs.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return docs.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def documents_with_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

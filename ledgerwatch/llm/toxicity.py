@@ -25,6 +25,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -324,9 +325,21 @@ def score_texts(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 
 def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the model, trained on ``labels``, doesn't call toxic."""
-    rejected = score_texts(docs, train_on(docs, labels)).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that the model, trained on ``labels``, doesn't call toxic.
+
+    Each row is judged by its own text, whether or not its id is null or repeated.
+    """
+    model = train_on(docs, labels)
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                rows = batch.slice(start, 1_000)
+                yield rows.filter(pa.array(model.scores(rows["text"].to_pylist()) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
