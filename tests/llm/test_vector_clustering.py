@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from ledgerwatch.llm import pivot_clusters
+from ledgerwatch.llm import pivot_clusters, vector_codes
 
 # Made up for the tests: vectors that can't take part.
 UNUSABLE = [None, [], [None] * 8, [float("nan")] * 8, [float("inf")] * 8, [1e30] * 8]
@@ -70,3 +70,51 @@ def test_few_or_no_vectors(spark):
     assert len(few) == 3 and {r["inertia"] for r in few} == {0}
     none = pivot_clusters.cluster(table(spark, []), length=8)
     assert none.count() == 0 and none.columns == list(few[0].asDict())
+
+
+def test_codes_equal_plain_rounds(spark):
+    vectors = mixed_vectors(3)
+    codes, books = vector_codes.compress(table(spark, vectors), parts=2, entries=20, rounds=3)
+    got = {r["vec_id"]: (r["label"], r["code"], r["error"]) for r in codes.collect()}
+    points = whole(vectors)
+    assert got.keys() == {3 * i for i in range(len(points))}
+    code, error = [""] * len(points), np.zeros(len(points), int)
+    for part in range(2):
+        mine = points[:, 4 * part : 4 * part + 4]
+        book = mine[:20]
+        for _ in range(3):
+            nearest = squares(mine, book).argmin(1)
+            book = np.array([mine[nearest == e].sum(0) // (nearest == e).sum() if (nearest == e).any() else old
+                             for e, old in enumerate(book)])
+        assert (books[part] == book).all()
+        apart = squares(mine, book)
+        code = [c + f"{e:02x}" for c, e in zip(code, apart.argmin(1), strict=True)]
+        error += apart.min(1)
+    assert got == {3 * i: (i % 3 or None, code[i], error[i]) for i in range(len(points))}
+
+
+def test_trees_cover_their_points_and_decide_whole_subtrees():
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(8, 4)) * 3000
+    points = np.unique(np.int64(middles[rng.integers(0, 8, 900)] + rng.normal(size=(900, 4)) * 30), axis=0)
+    tree, place = vector_codes.build_tree(points, np.ones(len(points), int), net_points=40)
+    assert (tree.points[place] == points).all()
+    for starts, ends, radii in tree.levels():
+        assert starts[0] == 0 and ends[-1] == len(points) and (ends[:-1] == starts[1:]).all()
+        for a, b, r in zip(starts, ends, radii, strict=True):
+            assert np.sqrt(((tree.points[a:b] - tree.points[a]) ** 2).sum(1)).max() <= r + 1e-6
+    ranges = list(tree.assign(np.int64(middles)))
+    assert sum(len(starts) for starts, *_ in ranges) < 100
+    for starts, ends, entry, _ in ranges:
+        for a, b, e in zip(starts, ends, entry, strict=True):
+            assert (squares(tree.points[a:b], np.int64(middles)).argmin(1) == e).all()
+
+
+def test_codes_of_huge_few_and_no_vectors(spark):
+    # Whole numbers beyond what floating point holds exactly.
+    huge = [[100_000.5, 3.0], [-100_000.25, 3.0], [100_000.0, 3.0]]
+    codes, books = vector_codes.compress(table(spark, huge, []), parts=2, entries=2, rounds=1)
+    assert {r["vec_id"]: r["error"] for r in codes.collect()} == {0: 256**2, 3: 0, 6: 256**2}
+    assert books.tolist() == [[[102400256], [-102400256]], [[3072], [3072]]]
+    codes, books = vector_codes.compress(table(spark, []))
+    assert codes.count() == 0 and books.size == 0
