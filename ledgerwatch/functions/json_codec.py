@@ -1,9 +1,10 @@
 """JSON transaction events: lenient decoding and producer-style encoding.
 
-Decoding reads a record as the only element of an array of events, with the
-fixed 40-field schema. Anything but a single JSON object (null, empty, plain
-text, an array, cut-off JSON, an object with text after it) gives no element
-or another number of them, and decodes to all-null fields. Fields match by
+Decoding reads a record as the first of two elements of an array of events,
+with the fixed 40-field schema; the second is a marker that no record can
+hold. Anything but a single JSON object (null, empty, plain text, an array,
+cut-off JSON, an object with text after it) gives other elements, and decodes
+to all-null fields. Fields match by
 exact name, a field of the wrong JSON type is null, unknown keys are ignored,
 and the bare tokens NaN and Infinity read as those doubles.
 
@@ -53,10 +54,13 @@ def with_decoded_event(df: DataFrame, value: str = "value") -> DataFrame:
     text = _col(value).cast("string")
     may_be_quoted = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
     readable = F.when(may_be_quoted, F.regexp_replace(text, _QUOTED_NON_FINITE, '"$1":null')).otherwise(text)
-    events = F.from_json(F.concat(F.lit("["), readable, F.lit("]")), T.ArrayType(schemas.EVENT_SCHEMA), _OPTIONS)
+    marker = uuid.uuid4().hex
+    both = F.concat(F.lit("["), readable, F.lit(f',{{"transaction_id":"{marker}"}}]'))
+    events = F.from_json(both, T.ArrayType(schemas.EVENT_SCHEMA), _OPTIONS)
     parsed = df.withColumn("_parsed", events)
     event = F.get("_parsed", F.lit(0))
-    is_object = F.coalesce((F.size("_parsed") == 1) & event.isNotNull(), F.lit(False))
+    last = F.get("_parsed", F.lit(1))["transaction_id"]
+    is_object = F.coalesce((F.size("_parsed") == 2) & event.isNotNull() & (last == marker), F.lit(False))
     fields = [
         (_text_only(event[name], name, text) if name in _TEXT_FIELDS else event[name]).alias(name)
         for name in schemas.EVENT_COLUMNS

@@ -207,15 +207,15 @@ def normalize_rows(
     out = df.withColumn("detected_at", F.coalesce(stamped, TC.clock_literal(now)))
     out = out.withColumn("time_str", F.date_format("detected_at", "HH:mm:ss"))
     if "risk_score" in cols:
-        score = F.col("risk_score").cast("double")
+        score = F.col("risk_score").try_cast("double")
     else:
-        score = F.col("fraud_probability").cast("double") * F.lit(100.0)
+        score = F.col("fraud_probability").try_cast("double") * F.lit(100.0)
     out = out.withColumn("risk_score", F.coalesce(F.nanvl(score, F.lit(None)), F.lit(0.0)))
     if "status" in cols:
         raw_status = F.col("status")
     else:
         # Spark orders NaN above every number.
-        reached = F.nanvl(F.col("fraud_probability").cast("double"), F.lit(None)) >= F.lit(float(threshold))
+        reached = F.nanvl(F.col("fraud_probability").try_cast("double"), F.lit(None)) >= F.lit(float(threshold))
         raw_status = F.when(reached, F.lit(D.REJECTED)).otherwise(F.lit(D.APPROVED))
     out = out.withColumn("status", F.coalesce(F.upper(raw_status), F.lit("NONE")))
     for name in ("Amount", "fraud_probability"):

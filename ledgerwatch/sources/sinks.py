@@ -31,6 +31,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [str(status.getPath()) for status in found]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``, asked of its Hadoop file system."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

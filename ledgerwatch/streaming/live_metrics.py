@@ -5,7 +5,8 @@ checkpoint. Small, fixed-size results (the KPI row, the six risk bands, the
 alert levels) run in complete mode and every trigger writes the whole
 result as a snapshot. Per-merchant counts, whose key set grows with the
 data, run in update mode: each trigger writes only the merchants that
-changed, and readers take each merchant's latest row. Streaming
+changed, readers take each merchant's latest row, and now and then the older
+ones are merged into one row per merchant. Streaming
 aggregation combines partially inside each task before the shuffle, so a
 hot merchant arrives at its state store as one row per task.
 
@@ -28,26 +29,36 @@ from ledgerwatch.functions import json_codec as J
 from ledgerwatch.functions import timecols as TC
 from ledgerwatch.operators import monitoring as M
 from ledgerwatch.session import new_run_folder
-from ledgerwatch.sources import sinks
+from ledgerwatch.sources import batch_folders, sinks
 from ledgerwatch.sources import tables as T
 
 LATENESS = "10 minutes"
 WINDOW = "1 minute"
+MERGE_EVERY = 100
 
 
 class SnapshotWriter:
-    """``foreachBatch`` sink: each trigger's rows to ``<folder>/batch_id=N``."""
+    """``foreachBatch`` sink: each trigger's rows to ``<folder>/batch_id=N``.
 
-    def __init__(self, folder: str):
+    With ``keys`` a later row replaces earlier ones of its key, and every
+    ``merge_every`` triggers the output so far is merged to each key's latest row.
+    """
+
+    def __init__(self, folder: str, keys: list[str] | None = None, merge_every: int = MERGE_EVERY):
         self.folder = folder.rstrip("/")
+        self.keys = keys
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         sinks.write_once(batch, f"{self.folder}/batch_id={batch_id}")
+        if self.keys and (batch_id + 1) % self.merge_every == 0:
+            batch_folders.merge(batch.sparkSession, self.folder, lambda rows: _latest(rows, self.keys))
 
 
 def start(aggregate: DataFrame, folder: str, checkpoint: str, mode: str, available_now: bool = True,
-          trigger: str = "3 seconds"):
-    writer = aggregate.writeStream.outputMode(mode).foreachBatch(SnapshotWriter(folder)).option(
+          trigger: str = "3 seconds", keys: list[str] | None = None):
+    """Write ``aggregate`` to ``folder`` at every trigger; ``keys`` as in ``SnapshotWriter``."""
+    writer = aggregate.writeStream.outputMode(mode).foreachBatch(SnapshotWriter(folder, keys)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -60,28 +71,22 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Every trigger's output under ``folder``; None before the first trigger wrote."""
-    return spark.read.parquet(folder) if sinks.exists(spark, folder) else None
-
-
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest complete-mode snapshot (None before the first trigger)."""
-    batches = _batches(spark, folder)
-    if batches is None:
-        return None
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    return batches.where(F.col("batch_id") == newest).drop("batch_id")
+    return batch_folders.newest(spark, folder)
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's newest row, with its ``batch_id`` (null keys are a key too)."""
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in [*values, "batch_id"]])
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
-    """Each key's newest row across update-mode triggers (null keys are a key too)."""
-    batches = _batches(spark, folder)
-    if batches is None:
-        return None
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    """Each key's newest row across update-mode triggers (None before the first trigger)."""
+    batches = batch_folders.read(spark, folder)
+    return _latest(batches, keys).drop("batch_id") if batches is not None else None
 
 
 # --------------------------------------------------------------------------
@@ -137,11 +142,13 @@ def event_time_window_counts(records: DataFrame, lateness: str = LATENESS, windo
 def run_event_time_windows(spark, records: DataFrame, mode: str = "update") -> DataFrame:
     """Run the window counts over a record stream to its end; each window's final count."""
     run = new_run_folder(spark, "event_time_windows")
-    run_to_end(start(event_time_window_counts(records), f"{run}/out", f"{run}/checkpoint", mode))
-    if mode == "update":
-        out = latest_per_key(spark, f"{run}/out", ["window_start", "window_end"])
+    keys = ["window_start", "window_end"]
+    updated = keys if mode == "update" else None
+    run_to_end(start(event_time_window_counts(records), f"{run}/out", f"{run}/checkpoint", mode, keys=updated))
+    if updated:
+        out = latest_per_key(spark, f"{run}/out", keys)
     else:
-        batches = _batches(spark, f"{run}/out")
+        batches = batch_folders.read(spark, f"{run}/out")
         out = batches.drop("batch_id") if batches is not None else None
     if out is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, events long")
@@ -152,9 +159,9 @@ def run_event_time_windows(spark, records: DataFrame, mode: str = "update") -> D
 # Jobs over a data root: stream the stored tables to the end, return the result
 
 
-def _run(spark, name: str, aggregate: DataFrame, mode: str) -> str:
+def _run(spark, name: str, aggregate: DataFrame, mode: str, keys: list[str] | None = None) -> str:
     run = new_run_folder(spark, name)
-    run_to_end(start(aggregate, f"{run}/out", f"{run}/checkpoint", mode))
+    run_to_end(start(aggregate, f"{run}/out", f"{run}/checkpoint", mode, keys=keys))
     return f"{run}/out"
 
 
@@ -183,7 +190,8 @@ def run_live_alert_levels_stream(spark, root: str) -> DataFrame:
 
 def run_live_merchant_counts_stream(spark, root: str) -> DataFrame:
     agg = live_merchant_counts(T.stream_table(spark, root, schemas.SCORED_TRANSACTIONS))
-    out = latest_per_key(spark, _run(spark, "live_merchant_counts", agg, "update"), ["merchant_id"])
+    keys = ["merchant_id"]
+    out = latest_per_key(spark, _run(spark, "live_merchant_counts", agg, "update", keys), keys)
     return out if out is not None else live_merchant_counts(T.read_scored(spark, root).limit(0))
 
 

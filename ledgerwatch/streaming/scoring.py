@@ -19,6 +19,9 @@ Delivery guarantees:
 - Ids come from the record's (partition, offset): unique per delivery and
   stable across retries.
 - A batch with no rows, before or after cleaning, writes nothing.
+
+Every hundredth batch also merges the small folders of the batches before it,
+so that readers open few files however long the stream has run.
 """
 
 from __future__ import annotations
@@ -36,12 +39,13 @@ from ledgerwatch.operators.messages import validate_event_messages
 from ledgerwatch.plans import training
 from ledgerwatch.session import new_run_folder
 from ledgerwatch.sources import tables as T
-from ledgerwatch.sources import sinks, topic
+from ledgerwatch.sources import batch_folders, sinks, topic
 
 TRANSACTIONS = "transactions"
 ALERTS = "fraud_alerts"
 BATCH_LOG = "batch_log"
 TRIGGER = "3 seconds"
+MERGE_EVERY = 100
 
 _OFFSET_BITS = 40  # ids are partition * 2^40 + offset
 
@@ -91,11 +95,14 @@ class BatchWriter:
     ``after_transactions`` is called with the batch id between the two
     writes (used to inject a failure there). With ``jdbc_url`` the two
     tables are appended to database tables instead (the database assigns
-    ``id``); that delivery is at least once, as any append is.
+    ``id``); that delivery is at least once, as any append is. Every
+    ``merge_every`` batches the stored folders are merged.
     """
 
     def __init__(self, folder: str, after_transactions: Callable[[int], None] | None = None,
-                 jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None):
+                 jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
+                 merge_every: int = MERGE_EVERY):
+        self.merge_every = merge_every
         self.folder = folder.rstrip("/")
         self.after_transactions = after_transactions
         self.jdbc_url = jdbc_url
@@ -129,6 +136,9 @@ class BatchWriter:
             self._write(log.coalesce(1), BATCH_LOG, batch_id)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % self.merge_every == 0:
+            for table in (TRANSACTIONS, ALERTS, BATCH_LOG):
+                batch_folders.merge(batch.sparkSession, f"{self.folder}/{table}")
 
 
 def start_scoring(
@@ -196,10 +206,9 @@ def read_batch_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
     """A stored table, or an empty one when no batch has written to it yet."""
-    path = f"{folder.rstrip('/')}/{table}"
-    if not sinks.exists(spark, path):
+    stored = batch_folders.read(spark, f"{folder.rstrip('/')}/{table}")
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(path)
     return stored if table == BATCH_LOG else stored.drop("batch_id")
 
 

@@ -170,7 +170,8 @@ def test_quoted_non_finite_numbers_are_text(spark):
 
 def test_only_a_single_json_object_is_an_event(spark):
     # Made-up malformed records for the test.
-    bad = [b'{"V1": 1.5} garbage', b'{"V1": 1.5}{"V1": 2.5}', b'{"V1": 1.5},{"V1": 2.5}', b"{'V1': 1.5}", b'[{"V1": 1.5}]',
+    bad = [b'{"V1": 1.5}]', b'{"V1": 1.5}] garbage', b'{"V1": 1.5},{"V1": 2.5}] x', b'{"V1": 1.5},', b'{"V1": 1.5, "note": "x',
+           b'{"V1": 1.5} garbage', b'{"V1": 1.5}{"V1": 2.5}', b'{"V1": 1.5},{"V1": 2.5}', b"{'V1': 1.5}", b'[{"V1": 1.5}]',
            b"null", b"", b"text", b'{"V1": 1.5', None]
     for row in _decoded(spark, bad):
         assert not row["_is_object"], bad[row["i"]]
