@@ -7,9 +7,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.cleaning import model_ready
-from ledgerwatch.plans import comparison, scoring, training
+from ledgerwatch.operators.messages import run_clean_event_table
+from ledgerwatch.plans import comparison, explanation, retraining, scoring, training
 from ledgerwatch.session import new_run_folder
 from ledgerwatch.sources import tables
+from ledgerwatch.streaming import scoring as stream_scoring
 from tests.conftest import data_dir
 
 
@@ -83,3 +85,52 @@ def test_comparison_chooses_and_saves_the_best(spark, root, summary):
         tables.read_card_rows(spark, root).where("Class = 0"), new_run_folder(spark, "comparison_test"), candidates
     )
     assert one_class.isEmpty()
+
+
+def test_explanations_of_rejected_events(spark, root, summary):
+    records = tables.read_messages(spark, root)
+    bundle = training.ensure_bundle(spark, root)
+    got = explanation.run_explain_rejected_events(spark, root).toPandas()
+    scorer, threshold = stream_scoring.bundle_scorer(spark, bundle)
+    scored = stream_scoring.score_table(records, scorer, threshold).where("status = 'REJECTED'").toPandas()
+    assert len(got) == 30 * len(scored) > 0
+    assert set(zip(got["partition"], got["offset"])) == set(zip(scored["partition"], scored["offset"]))
+    got = got.merge(scored, on=["partition", "offset"], suffixes=("", "_scored"))
+    assert (got["fraud_probability"] == got["fraud_probability_scored"]).all()
+    assert (got["value"] == [row[row["feature"]] for _, row in got.iterrows()]).all()
+    for _, record in got.groupby(["partition", "offset"]):
+        place = record["feature"].map(training.schemas.FEATURES.index)
+        ordered = record.assign(place=place).sort_values(["contribution", "place"], ascending=[False, True])
+        assert ordered["rank"].tolist() == list(range(1, 31))
+    # One contribution by hand: the record scored with that feature at its mean.
+    top = got[got["rank"] == 1].iloc[0]
+    scaler, classifier, _ = training.load_bundle(spark, bundle)
+    train = spark.read.parquet(f"{bundle}/{training.SPLITS}").where("split = 'train'")
+    mean = train.agg(F.avg(top["feature"])).first()[0]
+    row = {n: float(top[n]) for n in training.schemas.FEATURES} | {top["feature"]: mean}
+    changed = training.predict(spark.createDataFrame([row]), scaler, classifier).first()["fraud_probability"]
+    assert top["contribution"] == pytest.approx(top["fraud_probability"] - changed, abs=1e-9)
+
+
+def test_retraining_promotes_the_better_model(spark, root, summary):
+    events, records = run_clean_event_table(spark, root), tables.read_messages(spark, root)
+    live = retraining.newest_fifth(events, records, rows_per_range=3000)
+    times = records.select("partition", "offset", "timestamp").toPandas()
+    found = live.select("partition", "offset", "Class", "newest").toPandas().merge(times, on=["partition", "offset"])
+    for _, rows in found.groupby("Class"):
+        newest = rows.sort_values(["timestamp", "partition", "offset"], ascending=False)["newest"].tolist()
+        quota = (2 * len(rows) + 5) // 10
+        assert newest == [True] * quota + [False] * (len(rows) - quota)
+    current = training.ensure_bundle(spark, root)
+    for classifier, expected in ((LogisticRegression(maxIter=0), "current"), (LogisticRegression(), None)):
+        folder = new_run_folder(spark, "retraining_test")
+        report, promoted = retraining.retrain_on_live_events(live, current, folder, classifier)
+        rows = {r["model"]: r for r in report.collect()}
+        assert rows.keys() == {"current", "retrained"}
+        better = "retrained" if rows["retrained"]["auc"] > rows["current"]["auc"] else "current"
+        assert [m for m, r in rows.items() if r["promoted"]] == [expected or better]
+        assert promoted == (current if rows["current"]["promoted"] else folder)
+        assert rows["current"]["fit_rows"] == summary["train_rows"]
+        assert rows["retrained"]["fit_rows"] == summary["train_rows"] + (~found["newest"]).sum()
+        assert rows["current"]["test_rows"] == rows["retrained"]["test_rows"] == found["newest"].sum()
+    assert training.evaluate_fraud_model(spark, folder).count() == 2
