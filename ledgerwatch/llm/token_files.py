@@ -168,7 +168,7 @@ class WordEncoder:
             else:
                 latin.add(word)
         latin.update(base for base, _ in ending.values())
-        others += {signs for _, signs in ending.values()} - self.words.keys()
+        others += filterfalse(self.words.__contains__, {signs for _, signs in ending.values()})
         others += self._learn_joined(list(filterfalse(self.words.__contains__, latin)), self.letters_only)
         others += self._learn_joined(letters, self.tokenizer)
         self.words.update(zip(others, self._whole([w.decode() for w in others]), strict=True))
@@ -242,10 +242,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, codes): ``start`` counts the ids of all documents before."""
     files = spark.read.schema(FILE_SCHEMA).parquet(folder)
-    # One row per file; the running total over them is small.
+    # One row per file, so the codes stay where they are.
     sums = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     bases = sums.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
-    return files.join(bases, "part").select(
+    return files.join(F.broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "codes"
     )
 
