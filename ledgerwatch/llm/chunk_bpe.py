@@ -13,6 +13,7 @@ surrounds it.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -30,6 +31,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT = "<|endoftext|>"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The split pattern can't match runs of nearly a million blanks; long ones are split here as it would.
+LONG_BLANKS = 100_000
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANKS)
+
 HASH_WINDOW = 16
 HASH_FACTOR = 0x9E3779B1
 CUT_BITS = 10  # one cut in 1,024 characters on average
@@ -78,6 +83,16 @@ class ChunkEncoder:
         self.chars = 0
 
     def _plain(self, text: str) -> bytes:
+        out, at = [], 0
+        for run in _BLANKS.finditer(text) if len(text) >= LONG_BLANKS else ():
+            # The last blank belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            out.append(self._pieces(text[at : run.start()]))
+            out.append(np.array(self.encoding._encode_single_piece(text[run.start() : end].encode()), "<u4").tobytes())
+            at = end
+        return b"".join([*out, self._pieces(text[at:])])
+
+    def _pieces(self, text: str) -> bytes:
         return np.asarray(self.encoding.encode_to_numpy(text, disallowed_special=()), "<u4").tobytes()
 
     def _chunk(self, chunk: str) -> tuple[int, int, bytes]:

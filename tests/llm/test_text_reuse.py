@@ -48,6 +48,17 @@ def test_chunk_encoding_equals_the_library(spark):
         assert row["decoded_sha256"] == hashlib.sha256(decoded).hexdigest()
 
 
+def test_very_long_blank_runs_are_encoded_like_the_library():
+    with open(tokenizer_path(chunk_bpe.RANKS_FILE), "rb") as file:
+        encoder = chunk_bpe.ChunkEncoder(file.read())
+    whole = library("byte_bpe_50k.json")
+    for blank in " \t\n":
+        run = blank * 2_000_000
+        for text in (f"one{run}two", f"one {run}"):
+            ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            assert encoder.encode(text) == ids
+
+
 def test_decoding_restores_the_texts(spark):
     encoded = chunk_bpe.encode_documents(docs(spark))
     back = {r["doc_id"]: r["text"] for r in chunk_bpe.decode_documents(encoded).collect()}
