@@ -9,7 +9,6 @@ log-probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,8 +30,6 @@ TEXTS_PER_LANGUAGE = 400
 WINDOWS_PER_TEXT = 6
 WINDOWS_PER_STEP = 512
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def windows(data: bytes) -> np.ndarray:
     """Starts of the windows that cover ``data``; the last one ends with the text."""
@@ -197,7 +194,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         tables = network.pair_tables() if network else []
         for batch in batches:
             texts = [(t or "") for t in batch["text"]]
-            known = [i for i, t in enumerate(texts) if network and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if network and any(map(str.isalpha, t))]
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             total = np.zeros((len(texts), len(network.labels) if network else 1))
             for start in range(0, len(known), WINDOWS_PER_STEP):

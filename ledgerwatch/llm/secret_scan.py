@@ -26,9 +26,11 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Least entropy in bits of a window, per character class of the whole candidate.
 ENTROPY_LIMITS = [(r"^[0-9a-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8)]
+# A capital within a word that starts no word of its own, three times over: random letters, not names.
+MIXED_CASE = r"(?:.*?[a-z][A-Z](?![a-z]{2})){3}"
 # Candidates that are no secrets: words, numbers, dates and paths, UUIDs, documented sample keys.
 ALLOWED = [
-    r"^[A-Za-z+/_=-]+$",
+    rf"^(?!{MIXED_CASE})[A-Za-z+/_=-]+$",
     r"^[0-9+/_=-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"EXAMPLE",
