@@ -5,7 +5,11 @@ a passage whose words were partly replaced still meets its benchmark item on
 the windows where only ignored positions changed. Seeds of the training
 texts and of the benchmark items are joined; around every hit both texts are
 aligned word by word, and the longest stretch in which at least four of five
-words agree is the overlap.
+words agree is the overlap. Items shorter than a window are found by a hash of
+all their words.
+
+Words are runs of letters and digits; in scripts written without spaces each
+character is one.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.tables import documents, written
+from ledgerwatch.llm.tables import documents, let, written
 from ledgerwatch.sources.tables import read_table
 
 # 1: the word is hashed; 0: it may differ.
@@ -21,13 +25,19 @@ MASKS = ("110110101", "101101011")
 MIN_OVERLAP_WORDS = 10
 # A mismatch costs as much as this many matches earn: stretches hold at least 80% equal words.
 MISMATCH_COST = 4
-# Benchmark seeds up to this many (three numbers each, about 100 MB) go to every executor; beyond, the join shuffles.
-BROADCAST_SEEDS = 2_000_000
+# Shorter items are too common as phrases to tell a copied benchmark.
+MIN_ITEM_WORDS = 5
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _words(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), r"[^\p{L}\p{N}]+"), "")
+
+
+def _keyed(texts: DataFrame, name: str) -> DataFrame:
+    """(name, text, key): ids may be null or repeated, so a row is known by a hash of its id and text."""
+    return texts.select(name, "text", F.xxhash64(name, "text").alias("key"))
 
 
 def _seeds(hashes: Column, masks: tuple[str, ...]) -> Column:
@@ -41,12 +51,12 @@ def _seeds(hashes: Column, masks: tuple[str, ...]) -> Column:
     return F.when(last >= 0, F.concat(*map(seeds, masks)))
 
 
-def _seed_rows(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
+def _seed_rows(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """One row (key, at, seed) per window and mask."""
-    hashed = texts.select(key, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = texts.select("key", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     windows = F.size("hashes") - len(masks[0]) + 1
-    seeds = hashed.select(key, windows.alias("windows"), F.posexplode(_seeds(F.col("hashes"), masks)).alias("number", "seed"))
-    return seeds.select(key, (F.col("number") % F.col("windows")).alias("at"), "seed")
+    seeds = hashed.select("key", windows.alias("windows"), F.posexplode(_seeds(F.col("hashes"), masks)).alias("number", "seed"))
+    return seeds.select("key", (F.col("number") % F.col("windows")).alias("at"), "seed")
 
 
 def _longest_stretch(words: Column, item: Column, shift: Column) -> Column:
@@ -94,12 +104,52 @@ def _longest_stretch(words: Column, item: Column, shift: Column) -> Column:
     )
 
 
+def _seed_hits(docs: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """(key, item_key, shift) where a seed of a document meets one of an item."""
+    seeds = _seed_rows(items, masks).select("seed", F.col("key").alias("item_key"), F.col("at").alias("item_at"))
+    return _seed_rows(docs, masks).join(written(seeds, "benchmark_seeds"), "seed").select(
+        "key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")
+    )
+
+
+def _best_alignment(words: Column, item: Column, shifts: Column) -> Column:
+    """(best, shift) of the longest stretch over all shifts; once a whole item agrees, no other shift is tried."""
+
+    def step(top: Column, shift: Column) -> Column:
+        tried = F.struct(_longest_stretch(words, item, shift).alias("best"), shift.alias("shift"))
+        return F.when(top["best"]["equal"] == F.size(item), top).otherwise(F.greatest(top, tried))
+
+    nothing = F.struct(*[F.lit(0).alias(n) for n in ("length", "equal", "start")])
+    return F.aggregate(
+        F.sort_array(shifts, asc=False), F.struct(nothing.alias("best"), F.lit(0).alias("shift")), step
+    )
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...], min_words: int) -> DataFrame:
+    """As ``find_overlaps``, with the ``key`` of the row that shares the passage."""
+    docs, items = _keyed(docs, "doc_id"), _keyed(benchmark, "item_id")
+    hits = _seed_hits(docs, items, masks)
+    sized = items.withColumn("n", F.size(_words(F.col("text"))))
+    short = sized.where(F.col("n").between(MIN_ITEM_WORDS, len(masks[0]) - 1))
+    for (length,) in short.select("n").distinct().collect():
+        hits = hits.union(_seed_hits(docs, short.where(F.col("n") == length), ("1" * length,)))
+    # Texts join once per document and item, however many windows hit.
+    shifts = hits.groupBy("key", "item_key").agg(F.collect_set("shift").alias("shifts"))
+    item_words = items.select("item_id", F.col("key").alias("item_key"), _words(F.col("text")).alias("item_words"))
+    found = docs.join(shifts, "key").join(item_words.distinct(), "item_key").select(
+        "key", "doc_id", "item_id", F.size("item_words").alias("item_length"),
+        let(_words(F.col("text")), lambda words: let(
+            F.col("item_words"), lambda item: _best_alignment(words, item, F.col("shifts"))
+        )).alias("top"),
+    )
+    best = found.groupBy("key", "doc_id", "item_id").agg(F.max(F.struct("top", "item_length")).alias("top"))
+    return best.select("key", "doc_id", "item_id", "top.top.*", "top.item_length").where(
+        F.col("best.length") >= F.least(F.lit(min_words), F.col("item_length"))
+    )
+
+
 def find_overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    masks: tuple[str, ...] = MASKS,
-    min_words: int = MIN_OVERLAP_WORDS,
-    broadcast_seeds: int = BROADCAST_SEEDS,
+    docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, min_words: int = MIN_OVERLAP_WORDS
 ) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
@@ -107,49 +157,25 @@ def find_overlaps(
     columns are ignored. Returns doc_id, item_id, doc_word and item_word
     (where the passage starts, in words), n_words and n_equal. A passage
     counts from ``min_words`` words, or from the whole item if that is
-    shorter. Null and empty texts, and those shorter than a window, share
-    nothing.
+    shorter; items under five words are left out. Null and empty texts share
+    nothing. Rows with a null id are found too, and rows that share an id but
+    not the text are told apart; equal rows count as one.
     """
-    items = benchmark.select("item_id", "text")
-    seeds = written(_seed_rows(items, "item_id", masks).withColumnRenamed("at", "item_at"), "benchmark_seeds")
-    few = seeds.count() <= broadcast_seeds
-    # Many windows of a passage hit at the same shift; each shift is aligned once. Texts join only then.
-    hits = (
-        _seed_rows(docs, "doc_id", masks)
-        .join(F.broadcast(seeds) if few else seeds, "seed")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .distinct()
-    )
-    aligned = (
-        docs.select("doc_id", "text")
-        .join(hits, "doc_id")
-        .withColumn("words", _words(F.col("text")))
-        .join(items.select("item_id", _words(F.col("text")).alias("item_words")), "item_id")
-        .select(
-            "doc_id",
-            "item_id",
-            "shift",
-            F.size("item_words").alias("item_length"),
-            _longest_stretch(F.col("words"), F.col("item_words"), F.col("shift")).alias("best"),
-        )
-    )
-    best = aligned.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("best", "shift")).alias("top"), F.first("item_length").alias("item_length")
-    )
-    return best.where(F.col("top.best.length") >= F.least(F.lit(min_words), F.col("item_length"))).select(
+    return _overlaps(docs, benchmark, masks, min_words).select(
         "doc_id",
         "item_id",
-        (F.col("top.best.start") + F.col("top.shift")).alias("doc_word"),
-        F.col("top.best.start").alias("item_word"),
-        F.col("top.best.length").alias("n_words"),
-        F.col("top.best.equal").alias("n_equal"),
+        (F.col("best.start") + F.col("shift")).alias("doc_word"),
+        F.col("best.start").alias("item_word"),
+        F.col("best.length").alias("n_words"),
+        F.col("best.equal").alias("n_equal"),
     )
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that share no passage with a benchmark item; ``key`` tells the rows apart."""
-    found = find_overlaps(docs.select(F.col(key).alias("doc_id"), "text"), benchmark)
-    return docs.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that share no passage with a benchmark item; ``key`` is their id, null or repeated or not."""
+    found = _overlaps(docs.select(F.col(key).alias("doc_id"), "text"), benchmark, MASKS, MIN_OVERLAP_WORDS)
+    leaked = found.select(F.col("key").alias("_leaked")).distinct()
+    return docs.join(leaked, F.xxhash64(key, "text") == F.col("_leaked"), "left_anti").select(*docs.columns)
 
 
 def documents_with_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

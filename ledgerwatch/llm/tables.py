@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.session import new_run_folder
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, written
+
+__all__ = ["documents", "id_remainder", "let", "tokenizer_path", "written"]
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once under the shared folder and read back.
-
-    Later steps then start from files that outlive any executor, and an
-    expensive input is computed once however often it is read.
-    """
-    folder = new_run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; inside a lambda it would be computed for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def id_remainder(doc_id: str, divisor: int) -> Column:

@@ -12,11 +12,11 @@ visible sign is a word of its own, as is each character of scripts without space
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.tables import let
+
 GRAM_WORDS = 5
 WINDOW_GRAMS = 4
 # Latin words come first, since they are the quickest to match.
@@ -24,11 +24,6 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 WORD = rf"[a-z0-9\u00df-\u024f]+|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[^\s\p{{Z}}]"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once; inside a lambda it would be computed for each element."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _upto(count: Column) -> Column:
     """The numbers from 0 to ``count - 1``, and 0 in any case."""
     return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)))
@@ -56,7 +51,7 @@ def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS
         return F.transform(F.array_distinct(places), lambda at: F.struct(F.get(found, at).alias("hash"), at.alias("at")))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
-    return _let(_let(words, hashes), kept)
+    return let(let(words, hashes), kept)
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -24,7 +24,7 @@ def test_languages_of_held_out_texts(spark):
     rows = [(i, sentence(rng, lang, rng.choice([5, 40, 900])), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]
     labelled = spark.createDataFrame(rows[:120], "doc_id long, text string, lang string")
     network = language.train_on(labelled)
-    odd = [(1000, None, None), (1001, "", None), (1002, "12 34 !", None), (1003, "ka", None)]
+    odd = [(1000, None, None), (1001, "", None), (1002, "12 34 ½ ² Ⅷ ① !", None), (1003, "ka", None)]
     texts = spark.createDataFrame(rows[120:] + odd, "doc_id long, text string, lang string")
     got = {r["doc_id"]: r for r in language.identify(texts, network).collect()}
     assert sum(got[i]["lang_pred"] == lang for i, _, lang in rows[120:]) >= 57
