@@ -27,7 +27,8 @@ MIN_OVERLAP_WORDS = 10
 MISMATCH_COST = 4
 # Shorter items are too common as phrases to tell a copied benchmark.
 MIN_ITEM_WORDS = 5
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters; ranges are matched faster than names of scripts.
+UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff])"
 
 
 def _words(text: Column) -> Column:
