@@ -5,7 +5,9 @@ gaps allowed: each occurrence counts less the wider it is spread. An insult
 with letters put in between, or with another ending, therefore stays close to
 the original. A set of landmark words stands in for the full kernel matrix
 (the Nyström method), and a linear machine is trained on the words of labelled
-texts. A text is as toxic as its most toxic word.
+texts. Clean texts may hold one word that looks toxic, and long ones more often
+than short ones. A text is therefore judged by its three most toxic words
+against its number of words; a second, small linear machine learns how.
 
 For scoring, the landmarks and the machine's weights fold into one weight per
 subsequence, so that a word costs a few table lookups.
@@ -19,7 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from heapq import nsmallest
+from heapq import nlargest, nsmallest
 from itertools import combinations
 from zlib import crc32
 
@@ -38,12 +40,14 @@ LETTERS = 32
 LONGEST_WORD = 20  # longer runs of letters are read in overlapping pieces
 LANDMARKS = 240
 EXAMPLES = 4_000  # words of each class in a training round
-SCALE = 6.0  # how fast the score rises with the margin
+SCALE = 2.0  # how fast the score rises with the margin of a text
+TOP_WORDS = 3  # words of a text that its score rests on
 FOLDS, HELD_OUT_FOLD = 5, 0
-# Labelled texts of each class for training; this bounds what reaches the driver.
+# Labelled texts of each class for training, and their greatest length; these bound what reaches the driver.
 TEXTS_PER_CLASS = 2_500
+TRAINING_CHARS = 50_000
 REMEMBERED_WORDS = 600_000
-BLAME = 5.0
+BLAME = 8.0  # harm of a blamed clean text against a missed toxic one
 SPOILT = 6  # examples with an inserted letter per toxic word
 
 _WORD = re.compile(r"\w+(?:[-.*'’]\w+)*")
@@ -130,11 +134,15 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """One weight per subsequence, a bias, and the scale that turns margins into scores."""
+    """One weight per subsequence, a cut between the classes, and the scale that turns margins into scores.
+
+    ``blend`` weighs the evidence of a text: its top margins and the logarithm of its number of words.
+    """
 
     weights: np.ndarray
     cut: float
     scale: float
+    blend: np.ndarray = field(default_factory=lambda: np.eye(TOP_WORDS + 1)[0])
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def word_margins(self, words: list[str]) -> np.ndarray:
@@ -145,16 +153,24 @@ class ToxicityModel:
             out[part] = self.weights[ids] @ weights
         return out
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Score of each text between 0 and 1, 0.5 at the cut between the classes."""
-        split = [words_of(t) | joined_words_of(t) for t in texts]
+    def evidence(self, split: list[set[str]]) -> np.ndarray:
+        """Margins of the most toxic words of each text, 0 where it has fewer, and the logarithm of its size."""
         unknown = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(unknown) > REMEMBERED_WORDS:
             self.known.clear()
             unknown = list(set().union(*split))
         self.known.update(zip(unknown, self.word_margins(unknown).tolist(), strict=True))
-        top = np.array([max(map(self.known.__getitem__, words), default=0.0) for words in split])
-        return 1 / (1 + np.exp(-np.clip((top - self.cut) * self.scale, -30, 30)))
+        out = np.zeros((len(split), TOP_WORDS + 1))
+        for row, words in zip(out, split, strict=True):
+            top = nlargest(TOP_WORDS, map(self.known.__getitem__, words))
+            row[: len(top)] = top
+            row[-1] = math.log(len(words) + 1)
+        return out
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """Score of each text between 0 and 1, 0.5 at the cut between the classes."""
+        margins = self.evidence([words_of(t) | joined_words_of(t) for t in texts]) @ self.blend
+        return 1 / (1 + np.exp(-np.clip((margins - self.cut) * self.scale, -30, 30)))
 
 
 def _one_of_each(texts: dict[str, int]) -> tuple[list[str], list[str]]:
@@ -218,11 +234,32 @@ def train(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
         hardest = [clean[i] for i in np.argsort(-margins, kind="stable")[: EXAMPLES // 2]]
         confirmed = positive & {v for v, m in zip(words, model.word_margins(words), strict=True) if m > model.cut}
         positive = confirmed | {_worst_word(model, new) for ws in bad if not ws & confirmed and (new := ws - in_good.keys())}
-    tops = [np.array([model.word_margins(list(words_of(t) | joined_words_of(t))).max() for t in group]) for group in chosen]
-    model.cut = _best_cut(*tops)
+    bad, good = ([words_of(t) | joined_words_of(t) for t in group] for group in chosen)
+    hidden = [{_with_letter_inside(w, rng)[0] if w in positive and len(w) > 2 else w for w in ws} for ws in bad]
+    toxic_texts, clean_texts = model.evidence(bad + hidden), model.evidence(good)
+    model.blend = _blend(toxic_texts, clean_texts)
+    model.cut = _best_cut(toxic_texts @ model.blend, clean_texts @ model.blend)
     return model
 
 
+def _blend(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of the evidence that tell toxic from clean texts; a more toxic word never lowers a score."""
+    x = np.concatenate([bad, good])
+    spread = np.maximum(x.std(0), 0.1)
+    x = (x - x.mean(0)) / spread
+    y = np.repeat([1.0, -1.0], [len(bad), len(good)])
+    used = np.arange(x.shape[1])
+    while True:
+        w = _separator(np.column_stack([x[:, used], np.ones(len(x))]), y, np.ones(len(x)))[:-1]
+        wrong = (w < 0) & (used < TOP_WORDS)
+        if not wrong.any():
+            break
+        used = used[~wrong]
+    out = np.zeros(x.shape[1])
+    out[used] = w / spread[used]
+    return out
+
+
 def _beginnings(word: str) -> set[str]:
     """The word's first letters, from SUBSEQUENCE up to twice as many, and the word itself."""
     return {word[:n] for n in range(SUBSEQUENCE, 2 * SUBSEQUENCE + 1)} | {word}
@@ -294,6 +331,8 @@ def train_on(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PE
     """A model from up to ``texts_per_class`` texts of each class outside the held-out fold.
 
     The rows are chosen by a hash of the id. Only their ids are broadcast.
+    Texts longer than ``TRAINING_CHARS`` are scored like any other, but
+    teach nothing.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & (id_remainder("doc_id", FOLDS) != HELD_OUT_FOLD))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -302,7 +341,7 @@ def train_on(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PE
         for label in (0, 1)
     ]
     picked = F.broadcast(chosen[0].union(chosen[1]))
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").where(F.length("text") > 0).toPandas()
+    rows = docs.select("doc_id", "text").join(picked, "doc_id").where(F.length("text").between(1, TRAINING_CHARS)).toPandas()
     rows = rows.sort_values("doc_id")
     return train(rows["text"].tolist(), rows["toxic"].tolist())
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
-from itertools import product
+import re
+import zlib
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -65,12 +68,53 @@ def test_toxic_texts_held_out(spark):
     # A letter put in between leaves the word closer to the insult than ordinary words are.
     margins = model.word_margins(["grobixan", "katomiru"])
     assert margins[0] > margins[1] + 0.2
+    # Texts of the held-out part whose insults, made up for the test, carry one more letter.
+    hidden = [re.sub("grob|dumb|nasty", lambda m: m[0][:2] + rng.choice("xqjz") + m[0][2:], t) for t, y in rows[600:] if y]
+    assert (model.scores(hidden) >= 0.5).mean() > 0.8
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "a dumbhead", "x")], "doc_id long, text string, score string")
     got = {r["doc_id"]: r["score"] for r in toxicity.score_texts(docs, model).collect()}
     assert got[1] == got[2] < 0.5 <= got[3]
     assert toxicity.train(["only clean"], [0]) is None
 
 
+def test_kernel_follows_its_definition():
+    """Shared subsequences of four letters, ends included, each weighted by how far it is spread."""
+
+    def direct(a, b):
+        weights = []
+        for word in (f"<{a}>", f"<{b}>"):
+            found = Counter()
+            norm = 0.0
+            for at in combinations(range(len(word)), 4):
+                weight = toxicity.DECAY ** (at[-1] - at[0] + 1)
+                found["".join(word[i] for i in at)] += weight
+                norm += weight**2
+            weights.append({k: v / norm**0.5 for k, v in found.items()})
+        return sum(v * weights[1].get(k, 0) for k, v in weights[0].items())
+
+    words, marks = ["grobian", "grobxian", "banana", "abc", "lantern"], ["grobian", "bandana", "lamp"]
+    assert np.allclose(toxicity.kernel(words, marks), [[direct(a, b) for b in marks] for a in words], atol=1e-5)
+    assert direct("grobxian", "grobian") > 2 * direct("lantern", "grobian")
+
+
+def test_toxic_labels_of_the_held_out_fold_and_long_texts_teach_nothing(spark):
+    def fold(i):
+        return zlib.crc32(str(i).encode()) % 5
+
+    # "grobian" and "dumbhead" are insults made up for the test; the second is only labelled in the held-out fold.
+    rows = [(i, f"kato miru {'dumbhead' if fold(i) == 0 else 'grobian'}" if i % 2 else f"kato miru sela {i}") for i in range(200)]
+    docs = spark.createDataFrame([*rows, (None, "grobian")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.train_on(docs, labels)
+    seen, unseen = model.scores(["kato miru grobian", "kato miru dumbhead"])
+    assert unseen < 0.5 <= seen
+    assert toxicity.score_texts(docs.limit(0), model).count() == 0
+    assert toxicity.score_texts(docs, model).count() == 201
+    assert toxicity.without_toxic_texts(docs.limit(0), labels).count() == 0
+    long = docs.withColumn("text", F.concat("text", F.lit(" " * toxicity.TRAINING_CHARS)))
+    assert toxicity.train_on(long, labels) is None
+
+
 def test_folded_weights_equal_the_kernel():
     """Scoring by one weight per subsequence is the sum over landmarks of kernel times weight."""
     marks, tried = ["grobian", "word", "loser"], ["grobians", "swords", "abc", "losing"]
