@@ -207,18 +207,21 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataF
     return found.withColumn(text, F.when(F.size("secret_spans") > 0, rest).otherwise(whole)).select(*docs.columns)
 
 
+def _count_of(kind: str) -> Column:
+    """Number of base spans of one kind."""
+    rank = KINDS.index(kind)
+    # Spark passes a lambda's second parameter the element's position, so the rank can't be one.
+    return F.size(F.filter("base_spans", lambda span: span["rank"] == rank)).cast("long")
+
+
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its counts of known secrets and the spans of all secrets found."""
     found = find_secrets(documents(spark, root).select("doc_id", "text")).select(
         "doc_id", "base_spans", "secret_spans"
     )
-    counts = [
-        F.size(F.filter("base_spans", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-        for k in range(3)
-    ]
     return found.select(
         "doc_id",
-        *counts,
+        *[_count_of(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(span_text("base_spans"), 256).alias("base_sha256"),
         span_text("secret_spans").alias("spans"),
     )
