@@ -53,7 +53,8 @@ def _listed(spark: SparkSession, folder: str) -> tuple[list[Part], float]:
             found.append(part)
     covered = {n for part in found for n in range(part.first, part.last + 1)}
     single = [Part(n, n, path, False) for (n,), path in _named(spark, folder, r"batch_id=(\d+)") if n not in covered]
-    ready = [part for part in single if sinks.committed(spark, part.path)]
+    done = set(sinks.all_committed(spark, [part.path for part in single]))
+    ready = [part for part in single if part.path in done]
     pending = min((part.first for part in set(single) - set(ready)), default=math.inf)
     return sorted(found + ready), pending
 
@@ -106,8 +107,8 @@ def merge(
     found, pending = _listed(spark, folder)
     taken: list[Part] = []
     size = 0
-    for part in reversed([part for part in found if part.last < pending]):
-        more = sinks.size(spark, part.path)
+    ended = [part for part in found if part.last < pending]
+    for part, more in reversed(list(zip(ended, sinks.sizes(spark, [p.path for p in ended]), strict=True))):
         if part.merged and more > size:
             break
         taken.insert(0, part)
@@ -118,5 +119,6 @@ def merge(
         before_write()
     rows = _read(spark, folder, taken)
     target = f"{folder}/_merged/{taken[0].first}-{taken[-1].last}-{uuid.uuid4().hex}"
-    (fold(rows) if fold else rows).coalesce(max(1, math.ceil(size / file_bytes))).write.parquet(target)
+    # A shuffle, so that all cores share in opening the many small files.
+    (fold(rows) if fold else rows).repartition(max(1, math.ceil(size / file_bytes))).write.parquet(target)
     return True

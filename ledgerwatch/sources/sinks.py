@@ -9,9 +9,12 @@ of an attempt that failed before committing are replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 JDBC_BATCH_ROWS = 1000
+COMMITS_AT_ONCE = 16
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -31,16 +34,39 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [str(status.getPath()) for status in found]
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Bytes of all files under ``path``, asked of its Hadoop file system."""
-    sc = spark.sparkContext
-    target = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
+def sizes(spark: SparkSession, paths: list[str]) -> list[int]:
+    """Bytes of all files under each of ``paths``, folders of one table."""
+    path, files = _file_system(spark, paths)
+    return [files.getContentSummary(path(p)).getLength() for p in paths]
 
 
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return bool(all_committed(spark, [folder]))
+
+
+def all_committed(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Those of ``folders``, all of one table, whose write has committed."""
+    path, files = _file_system(spark, folders)
+    return [f for f in folders if files.exists(path(_marker(f)))]
+
+
+def commit(spark: SparkSession, folders: list[str]) -> None:
+    """Mark each of ``folders`` as committed; for a write that filled several at once."""
+    path, files = _file_system(spark, folders)
+    with ThreadPoolExecutor(COMMITS_AT_ONCE) as pool:
+        list(pool.map(lambda folder: files.createNewFile(path(_marker(folder))), folders))
+
+
+def _marker(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_SUCCESS"
+
+
+def _file_system(spark: SparkSession, paths: list[str]):
+    """Hadoop's path class and the file system of ``paths``, looked up once for all of them."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    return path, path(paths[0]).getFileSystem(sc._jsc.hadoopConfiguration()) if paths else None
 
 
 def write_once(df: DataFrame, folder: str) -> bool:
