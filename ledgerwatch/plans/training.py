@@ -25,6 +25,8 @@ cuts the lineage the boosting iterations would otherwise recompute.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import Classifier, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -54,6 +56,9 @@ MAX_BINS = 256
 # the counterpart of second-order boosting's minimum child weight and leaf
 # regularization.
 MIN_LEAF_WEIGHT_FRACTION = 0.05
+# Rows a task of the fit works on: fewer aren't worth a task, more need too much memory.
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 1_000_000
 
 SCALER = "scaler"
 CLASSIFIER = "classifier"
@@ -226,13 +231,30 @@ def classifier_pipeline(classifier: Classifier) -> Pipeline:
     return Pipeline(stages=[assembler, classifier.copy(known)])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly over all cores, however the files they come from are laid out.
+
+    A stored file of up to 128 MB is read by one task, which would then do the work of all.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n = rows.count()
+    return rows.repartition(max(1, min(cores, math.ceil(n / MIN_TASK_ROWS)), math.ceil(n / MAX_TASK_ROWS)))
+
+
 def fit_model(rows: DataFrame, classifier: Classifier, weight: float | None) -> tuple[PipelineModel, PipelineModel]:
     """Fit the scaler and the classifier on ``rows``, positives weighted by ``weight``."""
     scaler = fit_scaler(rows)
-    weighted = standardize(rows, scaler).withColumn(
-        "_weight", F.when(F.col("Class") == 1, F.lit(float(weight or 1.0))).otherwise(F.lit(1.0))
+    weighted = standardize(rows, scaler).select(
+        "Class",
+        *[f"z_{n}" for n in schemas.FEATURES],
+        F.when(F.col("Class") == 1, F.lit(float(weight or 1.0))).otherwise(F.lit(1.0)).alias("_weight"),
     )
-    return scaler, classifier_pipeline(classifier).fit(weighted)
+    # Every boosting round passes over the rows several times.
+    kept = spread(weighted).persist()
+    try:
+        return scaler, classifier_pipeline(classifier).fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def fraud_probability(scored: DataFrame) -> DataFrame:

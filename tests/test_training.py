@@ -131,3 +131,17 @@ def test_evaluation_can_run_twice_on_one_bundle(spark):
     assert first == second and [r["cut"] for r in first] == [0.5, 0.7]
     for r in first:
         assert r["tn"] + r["fp"] + r["fn"] + r["tp"] > 0
+
+
+def test_a_fit_deals_its_rows_evenly_over_the_cores(spark, monkeypatch):
+    sizes = []
+
+    class Recorder:
+        def fit(self, rows):
+            sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(TR, "classifier_pipeline", lambda classifier: Recorder())
+    features = [(F.col("id") % (k + 2)).cast("double").alias(n) for k, n in enumerate(schemas.FEATURES)]
+    rows = spark.range(40_000, numPartitions=1).select((F.col("id") % 2).cast("int").alias("Class"), *features)
+    TR.fit_model(rows, None, 1.0)
+    assert len(sizes) == 4 and sum(sizes) == 40_000 and max(sizes) < 11_000
