@@ -26,7 +26,9 @@ def explain_rejected_events(records: DataFrame, bundle: str) -> DataFrame:
     have no probability and no rows.
     """
     scaler, classifier, threshold = training.load_bundle(records.sparkSession, bundle)
-    scored = scoring.score_table(records, lambda events: training.predict(events, scaler, classifier), threshold)
+    # A stored file is often read by one task, which would then decode and score every record in it.
+    dealt = records.repartition("partition", "offset")
+    scored = scoring.score_table(dealt, lambda events: training.predict(events, scaler, classifier), threshold)
     rejected = scored.where(F.col("status") == D.REJECTED).select(
         "partition", "offset", F.col("fraud_probability").alias("before"), *schemas.FEATURES
     )

@@ -134,3 +134,10 @@ def test_retraining_promotes_the_better_model(spark, root, summary):
         assert rows["retrained"]["fit_rows"] == summary["train_rows"] + (~found["newest"]).sum()
         assert rows["current"]["test_rows"] == rows["retrained"]["test_rows"] == found["newest"].sum()
     assert training.evaluate_fraud_model(spark, folder).count() == 2
+
+
+def test_records_are_dealt_to_all_cores_before_they_are_decoded(spark, root, summary):
+    explained = explanation.run_explain_rejected_events(spark, root)
+    plan = explained._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("from_json") < plan.index("Exchange hashpartitioning(partition")
+    assert plan.count("Exchange") == 1
