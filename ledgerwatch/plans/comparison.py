@@ -55,7 +55,7 @@ def _fitted(rows: DataFrame, classifier: Classifier, weight: float, folder: str)
 
 
 def _auc(rows: DataFrame, scaler, model) -> float | None:
-    return E.roc_auc(E.labelled_probabilities(TR.predict(rows, scaler, model))).first()["roc_auc"]
+    return E.roc_auc(E.labelled_probabilities(TR.predict(TR.spread(rows), scaler, model))).first()["roc_auc"]
 
 
 def compare_fraud_classifiers(

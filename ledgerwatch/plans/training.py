@@ -56,7 +56,7 @@ MAX_BINS = 256
 # the counterpart of second-order boosting's minimum child weight and leaf
 # regularization.
 MIN_LEAF_WEIGHT_FRACTION = 0.05
-# Rows a task of the fit works on: fewer aren't worth a task, more need too much memory.
+# Rows a task of fitting or scoring works on: fewer aren't worth a task, more need too much memory.
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
 
@@ -354,7 +354,7 @@ def train_fraud_model(
     # Some fitted models hold on to their training data and session, which tasks can't take along; stored ones don't.
     scaler, model, _ = load_bundle(spark, folder)
 
-    scored = predict(test, scaler, model)
+    scored = predict(spread(test), scaler, model)
     auc = E.roc_auc(E.labelled_probabilities(scored)).first()["roc_auc"]
     summary = spark.createDataFrame(
         [(counts["train_rows"], counts["test_rows"], counts["train_positives"], counts["test_positives"],
@@ -373,7 +373,7 @@ def test_split(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test-split metrics at the evaluation cut (p > 0.5) and the live cut (p >= threshold)."""
     scaler, classifier, threshold = load_bundle(spark, folder)
-    scored = predict(test_split(spark, folder), scaler, classifier)
+    scored = predict(spread(test_split(spark, folder)), scaler, classifier)
     scores = new_run_folder(spark, "test_scores")
     scored.write.parquet(scores)
     lp = E.labelled_probabilities(spark.read.parquet(scores))
