@@ -141,3 +141,16 @@ def test_records_are_dealt_to_all_cores_before_they_are_decoded(spark, root, sum
     plan = explained._jdf.queryExecution().executedPlan().toString()
     assert plan.index("from_json") < plan.index("Exchange hashpartitioning(partition")
     assert plan.count("Exchange") == 1
+
+
+def test_held_out_rows_are_scored_by_several_tasks(spark, monkeypatch):
+    tasks = []
+
+    def predict(rows, scaler, model):
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows.withColumn("fraud_probability", F.col("Class").cast("double"))
+
+    monkeypatch.setattr(training, "predict", predict)
+    rows = spark.range(0, 25_000, 1, 1).select((F.col("id") % 2).cast("int").alias("Class"))
+    assert comparison._auc(rows, None, None) == 1.0
+    assert tasks[0] > 1
